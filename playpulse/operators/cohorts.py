@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from playpulse.functions.counting import count_accounts
 from playpulse.params import COHORT_HORIZONS, ReportRange
 
-_ZERO_MONEY = F.lit(0).cast("decimal(28,2)")
+
+def _zero_money() -> Column:
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def _in_horizon(n: int) -> Column:
@@ -18,12 +20,12 @@ def _in_horizon(n: int) -> Column:
 
 def horizon_value_exprs(horizons: tuple[int, ...] = COHORT_HORIZONS) -> list[Column]:
     """Per-account paid flags (0/1) and revenue for each horizon, over payment rows."""
-    revenue = F.coalesce(F.col("revenue"), _ZERO_MONEY)
+    revenue = F.coalesce(F.col("revenue"), _zero_money())
     paid = [
         F.max(F.when(_in_horizon(n) & (revenue > 0), F.lit(1)).otherwise(F.lit(0))).alias(f"d{n}_paid")
         for n in horizons
     ]
-    rev = [F.sum(F.when(_in_horizon(n), revenue).otherwise(_ZERO_MONEY)).alias(f"d{n}_rev") for n in horizons]
+    rev = [F.sum(F.when(_in_horizon(n), revenue).otherwise(_zero_money())).alias(f"d{n}_rev") for n in horizons]
     return paid + rev
 
 

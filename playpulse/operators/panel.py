@@ -89,7 +89,10 @@ def with_periods(panel: DataFrame) -> DataFrame:
 # Row-based windows, the default reading.
 # ---------------------------------------------------------------------------
 
-_by_account = Window.partitionBy("account_id").orderBy("metric_date")
+
+def _by_account() -> Window:
+    return Window.partitionBy("account_id").orderBy("metric_date")
+
 
 PREVIOUS_ROW_COLUMNS = {
     "is_active_today": "was_active_yesterday",
@@ -101,7 +104,7 @@ PREVIOUS_ROW_COLUMNS = {
 def with_previous_row_flags(panel: DataFrame) -> DataFrame:
     """Flags of the account's previous panel row, however long ago; false on its first row."""
     return panel.withColumns(
-        {out: F.lag(flag, 1, False).over(_by_account) for flag, out in PREVIOUS_ROW_COLUMNS.items()}
+        {out: F.lag(flag, 1, False).over(_by_account()) for flag, out in PREVIOUS_ROW_COLUMNS.items()}
     )
 
 
@@ -171,7 +174,7 @@ def with_trailing_active_days(panel: DataFrame, lengths: tuple[int, ...] = (7, 3
     return panel.withColumns(
         {
             f"active_days_last_{n}": F.count_if(F.col("is_active_today")).over(
-                _by_account.rowsBetween(1 - n, Window.currentRow)
+                _by_account().rowsBetween(1 - n, Window.currentRow)
             )
             for n in lengths
         }
@@ -294,12 +297,13 @@ def prior_period_flags(panel: DataFrame) -> DataFrame:
 # Calendar-day windows: the opt-in reading in which idle days count as inactive.
 # ---------------------------------------------------------------------------
 
-_by_account_day = Window.partitionBy("account_id").orderBy(day_number("metric_date"))
+def _by_account_day() -> Window:
+    return Window.partitionBy("account_id").orderBy(day_number("metric_date"))
 
 
 def with_calendar_previous_day_flags(panel: DataFrame) -> DataFrame:
     """Flags of the account's row dated exactly one day earlier; false when there is none."""
-    w = _by_account_day.rangeBetween(-1, -1)
+    w = _by_account_day().rangeBetween(-1, -1)
     return panel.withColumns(
         {out: F.coalesce(F.max(flag).over(w), F.lit(False)) for flag, out in PREVIOUS_ROW_COLUMNS.items()}
     )
@@ -316,7 +320,7 @@ def with_calendar_trailing_active_days(panel: DataFrame, lengths: tuple[int, ...
     return panel.withColumns(
         {
             f"active_days_last_{n}": F.count_if(F.col("is_active_today")).over(
-                _by_account_day.rangeBetween(1 - n, 0)
+                _by_account_day().rangeBetween(1 - n, 0)
             )
             for n in lengths
         }

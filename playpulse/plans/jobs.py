@@ -10,6 +10,7 @@ returned DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from playpulse.operators import panel as P
 from playpulse.operators import reports as R
 from playpulse.params import ReportRange
 from playpulse.plans import daily as D
+from playpulse.sources import sinks as W
 from playpulse.sources import tables as S
 
 DateArg = dt.date | str | None
@@ -286,3 +288,32 @@ def view_row_counts(spark, source_dir, start=None, end=None) -> DataFrame:
     """Row counts of the published views `df_daily` and `summary_kpis`."""
     summary = kpi_summary(spark, source_dir, start, end)
     return R.view_row_counts({"df_daily": spark.table("df_daily"), "summary_kpis": summary})
+
+
+def daily_kpis_table(spark, source_dir, start=None, end=None, table_root: str | None = None) -> DataFrame:
+    """Replace the stored daily KPI table with this run's daily KPIs and read it back.
+
+    The table lives at `table_root`, by default under the shared folder named
+    by `spark.checkpoint.dir`. Each run stores a complete new version and
+    commits it last, so readers never see a mix of two runs.
+    """
+    if table_root is None:
+        key = hashlib.sha256(source_dir.encode()).hexdigest()[:16]
+        table_root = f"{W.shared_folder(spark)}/playpulse/daily_kpis_table/{key}"
+    W.replace_table(D.daily_kpis(prepared(spark, source_dir, start, end)), table_root)
+    return W.read_table(spark, table_root)
+
+
+def kpi_summary_csv(spark, source_dir, start=None, end=None, path: str | None = None) -> DataFrame:
+    """Export the KPI summary as CSV (header, NA for NULL, date order) and read the file back.
+
+    Without `path` the export goes to a new folder under the shared folder.
+    The read-back uses the summary's own schema, so a round trip returns the
+    same rows and types.
+    """
+    summary = kpi_summary(spark, source_dir, start, end)
+    if path is None:
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        path = f"{W.shared_folder(spark)}/playpulse/kpi_summary_csv/{stamp}"
+    W.export_csv(summary, path)
+    return spark.read.schema(summary.schema).csv(path, header=True, nullValue="NA")

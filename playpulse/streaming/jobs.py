@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from playpulse.operators import cleaning as C
 from playpulse.params import ReportRange
 from playpulse.sources.schemas import CHECKOUTS, SESSIONS
+from playpulse.sources.sinks import shared_folder
 from playpulse.sources.tables import read_sources, table_path
 from playpulse.streaming import feeds
 from playpulse.streaming.sinks import UpsertLog
@@ -58,14 +59,6 @@ PANEL_SCHEMA = T.StructType(
 )
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session configuration."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for stream checkpoints and results")
-    return folder.rstrip("/")
-
-
 def job_folder(spark: SparkSession, name: str, source_dir: str, rng: ReportRange) -> str:
     key = hashlib.sha256(f"{source_dir}|{rng.start}|{rng.end}".encode()).hexdigest()[:16]
     return f"{shared_folder(spark)}/playpulse/{name}/{key}"
