@@ -59,46 +59,42 @@ def cohort_rollup(
     )
 
 
-def cohort_rollup_from_panel(
-    panel: DataFrame,
+def cohort_rollup_from_payments(
+    payments: DataFrame,
     milestones: DataFrame,
     rng: ReportRange,
     approx: bool = False,
     horizons: tuple[int, ...] = COHORT_HORIZONS,
 ) -> DataFrame:
-    """The cohort rollup computed from a panel that already carries first-play dates.
+    """The cohort rollup without a row per non-paying account.
 
-    The panel is partitioned by account, so the per-account step needs no
-    shuffle and no second join with the payments; cohort sizes come from the
-    milestones, since most cohort accounts never pay. Same result as
-    `cohort_rollup(cohort_account_value(...))`.
+    Only payment account-days inside the longest horizon are joined to the
+    cohort members, and sizes are counted from the members directly, since
+    most cohort accounts never pay. Same result as
+    `cohort_rollup(cohort_account_value(...))`, with far fewer rows shuffled.
+    Payments of ineligible accounts may be passed in; the join drops them.
     """
+    members = cohort_accounts(milestones, rng)
     longest = max(horizons)
-    payer_rows = panel.where(
-        (F.col("daily_transactions") > 0)
-        & F.col("first_login_dt").between(F.lit(rng.start), F.lit(rng.end))
-        & F.col("metric_date").between(F.col("first_login_dt"), F.date_add(F.col("first_login_dt"), longest - 1))
-    ).select(
-        "account_id",
-        F.col("first_login_dt").alias("cohort_date"),
-        "metric_date",
-        F.col("daily_revenue").alias("revenue"),
+    payer_rows = (
+        payments.select("account_id", "metric_date", "revenue")
+        .join(members, "account_id", "inner")
+        .where(F.col("metric_date").between(F.col("cohort_date"), F.date_add(F.col("cohort_date"), longest - 1)))
     )
     per_account = payer_rows.groupBy("account_id", "cohort_date").agg(*horizon_value_exprs(horizons))
     per_cohort = per_account.groupBy("cohort_date").agg(
         *[F.sum(f"d{n}_paid").cast("bigint").alias(f"cohort_d{n}_converted") for n in horizons],
         *[F.sum(f"d{n}_rev").alias(f"cohort_d{n}_revenue") for n in horizons],
     )
-    sizes = (
-        cohort_accounts(milestones, rng)
-        .groupBy("cohort_date")
-        .agg(count_accounts(F.lit(True), approx).alias("cohort_size"))
-    )
+    sizes = members.groupBy("cohort_date").agg(count_accounts(F.lit(True), approx).alias("cohort_size"))
     zero_money = F.lit(0).cast("decimal(38,2)")
     return sizes.join(per_cohort, "cohort_date", "left").select(
         "cohort_date",
         "cohort_size",
-        *[F.coalesce(F.col(f"cohort_d{n}_converted"), F.lit(0).cast("bigint")).alias(f"cohort_d{n}_converted") for n in horizons],
+        *[
+            F.coalesce(F.col(f"cohort_d{n}_converted"), F.lit(0).cast("bigint")).alias(f"cohort_d{n}_converted")
+            for n in horizons
+        ],
         *[F.coalesce(F.col(f"cohort_d{n}_revenue"), zero_money).alias(f"cohort_d{n}_revenue") for n in horizons],
     )
 

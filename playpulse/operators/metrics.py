@@ -180,7 +180,7 @@ def day_retention_counts(panel: DataFrame) -> DataFrame:
 
 
 def period_retention_counts(panel: DataFrame) -> DataFrame:
-    wide = P.with_prior_period_flags(P.with_period_to_date_flags(panel))
+    wide = P.with_periods(panel).withColumns({**P.period_to_date_columns(), **P.prior_period_columns()})
     return by_date(wide, period_retention_exprs())
 
 
@@ -248,7 +248,7 @@ def calendar_period_retention(panel: DataFrame) -> DataFrame:
     give the returning counts. The prior count is the previous period's
     distinct total, looked up in a per-period table shifted one period on.
     """
-    wide = P.with_prior_period_flags(P.with_first_day_in_period(panel))
+    wide = P.with_periods(panel).withColumns({**P.first_day_columns(), **P.prior_period_columns()})
     exprs = []
     for grain in ("week", "month"):
         for pop, first, last, _ in _CALENDAR_POPULATIONS:

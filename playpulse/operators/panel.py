@@ -101,11 +101,13 @@ PREVIOUS_ROW_COLUMNS = {
 }
 
 
-def with_previous_row_flags(panel: DataFrame) -> DataFrame:
+def previous_row_columns() -> dict[str, Column]:
     """Flags of the account's previous panel row, however long ago; false on its first row."""
-    return panel.withColumns(
-        {out: F.lag(flag, 1, False).over(_by_account()) for flag, out in PREVIOUS_ROW_COLUMNS.items()}
-    )
+    return {out: F.lag(flag, 1, False).over(_by_account()) for flag, out in PREVIOUS_ROW_COLUMNS.items()}
+
+
+def with_previous_row_flags(panel: DataFrame) -> DataFrame:
+    return panel.withColumns(previous_row_columns())
 
 
 def previous_row_flags(panel: DataFrame) -> DataFrame:
@@ -124,15 +126,18 @@ def _period_window(grain: str) -> Window:
     return Window.partitionBy("account_id", f"{grain}_start").orderBy("metric_date")
 
 
-def with_period_to_date_flags(panel: DataFrame) -> DataFrame:
+def period_to_date_columns() -> dict[str, Column]:
     """Whether each flag was set on some row of the account's week or month so far."""
-    panel = with_periods(panel)
     cols = {}
     for grain in ("week", "month"):
         w = _period_window(grain).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         for flag, out in _to_date_columns(grain).items():
             cols[out] = F.max(flag).over(w)
-    return panel.withColumns(cols)
+    return cols
+
+
+def with_period_to_date_flags(panel: DataFrame) -> DataFrame:
+    return with_periods(panel).withColumns(period_to_date_columns())
 
 
 def period_to_date_flags(panel: DataFrame) -> DataFrame:
@@ -153,14 +158,17 @@ def _whole_period(grain: str) -> Window:
     return _period_window(grain).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def with_first_day_in_period(panel: DataFrame) -> DataFrame:
+def first_day_columns() -> dict[str, Column]:
     """First date in the whole week / month on which each flag is set, or NULL."""
-    panel = with_periods(panel)
     cols = {}
     for grain in ("week", "month"):
         for flag, out in _first_day_columns(grain).items():
             cols[out] = F.min(F.when(F.col(flag), F.col("metric_date"))).over(_whole_period(grain))
-    return panel.withColumns(cols)
+    return cols
+
+
+def with_first_day_in_period(panel: DataFrame) -> DataFrame:
+    return with_periods(panel).withColumns(first_day_columns())
 
 
 def first_day_in_period(panel: DataFrame) -> DataFrame:
@@ -169,16 +177,18 @@ def first_day_in_period(panel: DataFrame) -> DataFrame:
     )
 
 
-def with_trailing_active_days(panel: DataFrame, lengths: tuple[int, ...] = (7, 30)) -> DataFrame:
+def trailing_active_columns(lengths: tuple[int, ...] = (7, 30)) -> dict[str, Column]:
     """Session days among the account's last N panel rows, this one included."""
-    return panel.withColumns(
-        {
-            f"active_days_last_{n}": F.count_if(F.col("is_active_today")).over(
-                _by_account().rowsBetween(1 - n, Window.currentRow)
-            )
-            for n in lengths
-        }
-    )
+    return {
+        f"active_days_last_{n}": F.count_if(F.col("is_active_today")).over(
+            _by_account().rowsBetween(1 - n, Window.currentRow)
+        )
+        for n in lengths
+    }
+
+
+def with_trailing_active_days(panel: DataFrame, lengths: tuple[int, ...] = (7, 30)) -> DataFrame:
+    return panel.withColumns(trailing_active_columns(lengths))
 
 
 def trailing_active_days(panel: DataFrame) -> DataFrame:
@@ -187,16 +197,17 @@ def trailing_active_days(panel: DataFrame) -> DataFrame:
     )
 
 
-def with_period_active_days(panel: DataFrame) -> DataFrame:
+def period_active_columns() -> dict[str, Column]:
     """Session days in the whole week and month (later days included) and the month length."""
-    panel = with_periods(panel)
-    return panel.withColumns(
-        {
-            "active_days_in_week": F.count_if(F.col("is_active_today")).over(_whole_period("week")),
-            "active_days_in_month": F.count_if(F.col("is_active_today")).over(_whole_period("month")),
-            "days_in_month": days_in_month("metric_date"),
-        }
-    )
+    return {
+        "active_days_in_week": F.count_if(F.col("is_active_today")).over(_whole_period("week")),
+        "active_days_in_month": F.count_if(F.col("is_active_today")).over(_whole_period("month")),
+        "days_in_month": days_in_month("metric_date"),
+    }
+
+
+def with_period_active_days(panel: DataFrame) -> DataFrame:
+    return with_periods(panel).withColumns(period_active_columns())
 
 
 def period_active_days(panel: DataFrame) -> DataFrame:
@@ -232,9 +243,8 @@ def regular_flag_columns() -> dict[str, Column]:
 
 
 def with_regular_flags(panel: DataFrame) -> DataFrame:
-    panel = panel if "active_days_last_7" in panel.columns else with_trailing_active_days(panel)
-    panel = panel if "active_days_in_week" in panel.columns else with_period_active_days(panel)
-    return panel.withColumns(regular_flag_columns())
+    windows = {**trailing_active_columns(), **period_active_columns()}
+    return with_periods(panel).withColumns(windows).withColumns(regular_flag_columns())
 
 
 def account_regular_flags(panel: DataFrame) -> DataFrame:
@@ -271,20 +281,23 @@ def _prior_columns(grain: str) -> dict[str, str]:
     }
 
 
-def with_prior_period_flags(panel: DataFrame) -> DataFrame:
+def prior_period_columns() -> dict[str, Column]:
     """Whether each flag was set in the immediately preceding week and month.
 
     A range frame one period back over a consecutive period index reads the
     previous period's rows directly, so no self-join is needed; an idle
     previous period gives an empty frame and false.
     """
-    panel = panel.withColumns({f"_{g}_index": period_index("metric_date", g) for g in ("week", "month")})
     cols = {}
     for grain in ("week", "month"):
-        w = Window.partitionBy("account_id").orderBy(f"_{grain}_index").rangeBetween(-1, -1)
+        w = Window.partitionBy("account_id").orderBy(period_index("metric_date", grain)).rangeBetween(-1, -1)
         for flag, out in _prior_columns(grain).items():
             cols[out] = F.coalesce(F.max(flag).over(w), F.lit(False))
-    return panel.withColumns(cols).drop("_week_index", "_month_index")
+    return cols
+
+
+def with_prior_period_flags(panel: DataFrame) -> DataFrame:
+    return panel.withColumns(prior_period_columns())
 
 
 def prior_period_flags(panel: DataFrame) -> DataFrame:
@@ -334,12 +347,20 @@ def calendar_trailing_active_days(panel: DataFrame) -> DataFrame:
 
 
 def enrich_panel(panel: DataFrame) -> DataFrame:
-    """The panel with every default-reading window column the daily report needs."""
-    wide = with_periods(panel)
-    wide = with_previous_row_flags(wide)
-    wide = with_period_to_date_flags(wide)
-    wide = with_first_day_in_period(wide)
-    wide = with_trailing_active_days(wide)
-    wide = with_period_active_days(wide)
-    wide = with_prior_period_flags(wide)
-    return wide.withColumns(regular_flag_columns())
+    """The panel with every default-reading window column the daily report needs.
+
+    All window columns are added in one projection, so Spark evaluates them
+    as one Window operator per distinct window specification (five: by
+    account and date, by account-week, by account-month, and one period back
+    for weeks and months), each after a local sort, on the panel's single
+    partitioning by account.
+    """
+    windows = {
+        **previous_row_columns(),
+        **trailing_active_columns(),
+        **period_to_date_columns(),
+        **first_day_columns(),
+        **period_active_columns(),
+        **prior_period_columns(),
+    }
+    return with_periods(panel).withColumns(windows).withColumns(regular_flag_columns())

@@ -8,8 +8,9 @@ The plan is laid out so the large inputs are shuffled as little as possible:
 2. One shuffle by account joins the account-days to the milestones (eligible
    accounts with first-play and first-purchase dates); that join also removes
    ineligible accounts, so no separate semi-join is needed.
-3. Every window is partitioned by account and runs on that partitioning, and
-   cohort values are aggregated per account on it too.
+3. Every window is partitioned by account and runs on that partitioning.
+   Cohort values come from the small per-account-day payments table, so the
+   sessions are scanned once.
 4. All per-date counts come from a single aggregate by date. The per-date,
    per-cohort and per-day-of-signup tables are bounded by the calendar, and
    adaptive execution turns their joins into broadcasts at run time.
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from playpulse.operators import cleaning as C
 from playpulse.operators import metrics as M
 from playpulse.operators import panel as P
-from playpulse.operators.cohorts import cohort_rollup_from_panel
+from playpulse.operators.cohorts import cohort_rollup_from_payments
 from playpulse.operators.reports import DAILY_KPI_COLUMNS
 from playpulse.params import ReportRange
 from playpulse.sources.tables import Sources
@@ -67,17 +68,21 @@ class Prepared:
     def payments(self) -> DataFrame:
         return C.daily_payments(self.priced)
 
-    # The panel path: account-days of all accounts, made eligible by the
-    # milestone join.
+    # The panel path: account-days and payments of all accounts, made
+    # eligible by the join with the milestones.
     @cached_property
-    def panel(self) -> DataFrame:
-        days = C.session_day_candidates(self.sources.sessions, self.rng)
+    def candidate_payments(self) -> DataFrame:
         priced = C.priced_checkouts(
             C.accepted_checkout_candidates(self.sources.checkouts, self.rng),
             self.sources.credit_prices,
             self.prices,
         )
-        return P.account_day_panel(days, C.daily_payments(priced), self.milestones)
+        return C.daily_payments(priced)
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        days = C.session_day_candidates(self.sources.sessions, self.rng)
+        return P.account_day_panel(days, self.candidate_payments, self.milestones)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -111,7 +116,7 @@ def daily_kpis(prep: Prepared, approx: bool = False) -> DataFrame:
     wide = P.enrich_panel(prep.panel)
     per_date = M.with_period_to_date_totals(M.by_date(wide, per_date_exprs(approx)))
     new_users = M.new_users_by_date(prep.milestones, prep.rng, approx)
-    cohorts = cohort_rollup_from_panel(prep.panel, prep.milestones, prep.rng, approx).withColumnRenamed(
+    cohorts = cohort_rollup_from_payments(prep.candidate_payments, prep.milestones, prep.rng, approx).withColumnRenamed(
         "cohort_date", "metric_date"
     )
     out = per_date.join(new_users, "metric_date", "left").join(cohorts, "metric_date", "left")

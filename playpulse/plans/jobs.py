@@ -215,12 +215,12 @@ def cohort_account_value(spark, source_dir, start=None, end=None) -> DataFrame:
 
 def cohort_rollup(spark, source_dir, start=None, end=None) -> DataFrame:
     prep = prepared(spark, source_dir, start, end)
-    return K.cohort_rollup_from_panel(prep.panel, prep.milestones, prep.rng)
+    return K.cohort_rollup_from_payments(prep.candidate_payments, prep.milestones, prep.rng)
 
 
 def approx_cohort_rollup(spark, source_dir, start=None, end=None) -> DataFrame:
     prep = prepared(spark, source_dir, start, end)
-    return K.cohort_rollup_from_panel(prep.panel, prep.milestones, prep.rng, approx=True)
+    return K.cohort_rollup_from_payments(prep.candidate_payments, prep.milestones, prep.rng, approx=True)
 
 
 def cohort_horizon_curve(spark, source_dir, start=None, end=None) -> DataFrame:
