@@ -42,25 +42,41 @@ def _distinct_accounts_by(df: DataFrame, key: str) -> DataFrame:
 
 
 def checkout_filter_breakdown(checkouts: DataFrame, accounts: DataFrame, rng: ReportRange) -> DataFrame:
-    """Checkout rows and accounts by the first rule that rejects them; all eight reasons present."""
-    known = unique_by_key(accounts.select("account_id", "is_player"), "account_id", "accounts").select(
-        "account_id", F.lit(True).alias("_known"), F.coalesce(F.col("is_player"), F.lit(True)).alias("_player")
-    )
-    rows = checkouts.select(
-        "account_id", "event_date", "request_state", "provider", "headers"
-    ).join(known, "account_id", "left")
+    """Checkout rows and accounts by the first rule that rejects them; all eight reasons present.
+
+    The row-level rules are evaluated first and the rows reduced to one count
+    per account and reason (aggregated within each task before the shuffle),
+    so the join with the accounts sees a few rows per account even when one
+    account owns a large share of the feed. The account rules then take
+    precedence over the row-level reason.
+    """
     in_range = F.col("event_date").between(F.lit(rng.start), F.lit(rng.end))
-    reason = (
-        F.when(F.col("_known").isNull(), "unknown_account")
-        .when(~F.col("_player"), "not_player")
-        .when(~F.coalesce(in_range, F.lit(False)), "out_of_range")
+    row_reason = (
+        F.when(~F.coalesce(in_range, F.lit(False)), "out_of_range")
         .when(~F.coalesce(accepted_state(), F.lit(False)), "bad_state")
         .when(~F.coalesce(has_player_header(), F.lit(False)), "no_player_header")
         .when(F.coalesce(has_blocked_environment(), F.lit(True)), "test_environment")
         .when(~F.coalesce(allowed_provider(), F.lit(False)), "test_provider")
         .otherwise("accepted")
     )
-    counts = _distinct_accounts_by(rows.select("account_id", reason.alias("reason")), "reason")
+    per_account = checkouts.groupBy("account_id", row_reason.alias("row_reason")).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    known = unique_by_key(accounts.select("account_id", "is_player"), "account_id", "accounts").select(
+        "account_id", F.lit(True).alias("_known"), F.coalesce(F.col("is_player"), F.lit(True)).alias("_player")
+    )
+    reason = (
+        F.when(F.col("_known").isNull(), "unknown_account")
+        .when(~F.col("_player"), "not_player")
+        .otherwise(F.col("row_reason"))
+    )
+    tagged = per_account.join(known, "account_id", "left").select("account_id", reason.alias("reason"), "_rows")
+    counts = (
+        tagged.groupBy("reason", "account_id")
+        .agg(F.sum("_rows").alias("_rows"))
+        .groupBy("reason")
+        .agg(F.sum("_rows").alias("checkouts"), F.count(F.lit(1)).alias("accounts"))
+    )
     spark = checkouts.sparkSession
     reasons = spark.createDataFrame(
         [(r,) for r in REJECTION_REASONS], T.StructType([T.StructField("reason", T.StringType(), False)])
