@@ -65,6 +65,7 @@ def cohort_rollup_from_payments(
     rng: ReportRange,
     approx: bool = False,
     horizons: tuple[int, ...] = COHORT_HORIZONS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The cohort rollup without a row per non-paying account.
 
@@ -73,6 +74,8 @@ def cohort_rollup_from_payments(
     most cohort accounts never pay. Same result as
     `cohort_rollup(cohort_account_value(...))`, with far fewer rows shuffled.
     Payments of ineligible accounts may be passed in; the join drops them.
+    `sizes` (cohort_date, cohort_size) may be passed when already computed,
+    for instance as the new-user counts, which are the same numbers.
     """
     members = cohort_accounts(milestones, rng)
     longest = max(horizons)
@@ -86,7 +89,8 @@ def cohort_rollup_from_payments(
         *[F.sum(f"d{n}_paid").cast("bigint").alias(f"cohort_d{n}_converted") for n in horizons],
         *[F.sum(f"d{n}_rev").alias(f"cohort_d{n}_revenue") for n in horizons],
     )
-    sizes = members.groupBy("cohort_date").agg(count_accounts(F.lit(True), approx).alias("cohort_size"))
+    if sizes is None:
+        sizes = members.groupBy("cohort_date").agg(count_accounts(F.lit(True), approx).alias("cohort_size"))
     zero_money = F.lit(0).cast("decimal(38,2)")
     return sizes.join(per_cohort, "cohort_date", "left").select(
         "cohort_date",

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playpulse.operators import cleaning as C
 from playpulse.operators import metrics as M
@@ -115,10 +116,12 @@ def daily_kpis(prep: Prepared, approx: bool = False) -> DataFrame:
     """
     wide = P.enrich_panel(prep.panel)
     per_date = M.with_period_to_date_totals(M.by_date(wide, per_date_exprs(approx)))
+    # New users per first-play date are also the cohort sizes: count them once.
     new_users = M.new_users_by_date(prep.milestones, prep.rng, approx)
-    cohorts = cohort_rollup_from_payments(prep.candidate_payments, prep.milestones, prep.rng, approx).withColumnRenamed(
-        "cohort_date", "metric_date"
-    )
+    sizes = new_users.select(F.col("metric_date").alias("cohort_date"), F.col("new_users").alias("cohort_size"))
+    cohorts = cohort_rollup_from_payments(
+        prep.candidate_payments, prep.milestones, prep.rng, approx, sizes=sizes
+    ).withColumnRenamed("cohort_date", "metric_date")
     out = per_date.join(new_users, "metric_date", "left").join(cohorts, "metric_date", "left")
     return out.select(*DAILY_KPI_COLUMNS).orderBy("metric_date")
 

@@ -232,9 +232,7 @@ def cohort_horizon_curve(spark, source_dir, start=None, end=None) -> DataFrame:
 
 def daily_kpis(spark, source_dir, start=None, end=None) -> DataFrame:
     """The daily KPI table, also published as the temporary view `df_daily`."""
-    out = D.daily_kpis(prepared(spark, source_dir, start, end))
-    out.createOrReplaceTempView("df_daily")
-    return out
+    return W.publish_view(D.daily_kpis(prepared(spark, source_dir, start, end)), "df_daily")
 
 
 def approx_daily_kpis(spark, source_dir, start=None, end=None) -> DataFrame:
@@ -243,9 +241,7 @@ def approx_daily_kpis(spark, source_dir, start=None, end=None) -> DataFrame:
 
 def kpi_summary(spark, source_dir, start=None, end=None) -> DataFrame:
     """The 62-column summary, also published as the temporary view `summary_kpis`."""
-    out = R.kpi_summary(daily_kpis(spark, source_dir, start, end))
-    out.createOrReplaceTempView("summary_kpis")
-    return out
+    return W.publish_view(R.kpi_summary(daily_kpis(spark, source_dir, start, end)), "summary_kpis")
 
 
 def month_to_date_totals(spark, source_dir, start=None, end=None) -> DataFrame:
@@ -317,3 +313,30 @@ def kpi_summary_csv(spark, source_dir, start=None, end=None, path: str | None =
         path = f"{W.shared_folder(spark)}/playpulse/kpi_summary_csv/{stamp}"
     W.export_csv(summary, path)
     return spark.read.schema(summary.schema).csv(path, header=True, nullValue="NA")
+
+
+def report_set(spark, source_dir, start=None, end=None) -> dict[str, DataFrame]:
+    """The daily table, the summary and every chart report of one run, sharing one computation.
+
+    The daily table has one row per reporting date, so it is cached (filled on
+    first use) and every report below reads the cached rows instead of
+    recomputing the panel. Both tables are published as the views `df_daily`
+    and `summary_kpis`.
+    """
+    daily = W.publish_view(D.daily_kpis(prepared(spark, source_dir, start, end)), "df_daily", cache=True)
+    summary = W.publish_view(R.kpi_summary(daily), "summary_kpis")
+    monthly = R.monthly_rollup(summary)
+    return {
+        "daily_kpis": daily,
+        "kpi_summary": summary,
+        "month_to_date_totals": R.month_to_date_totals(daily),
+        "retention_ratios": R.retention_ratios(daily),
+        "retention_series": R.retention_series(summary),
+        "cohort_d7_conversion": R.cohort_conversion(summary, horizon=7),
+        "monthly_rollup": monthly,
+        "monthly_conversion": R.monthly_conversion(monthly),
+        "customer_share": R.customer_share(monthly),
+        "purchase_rate": R.purchase_rate(monthly),
+        "run_rate_matrix": R.run_rate_matrix(monthly),
+        "view_row_counts": R.view_row_counts({"df_daily": daily, "summary_kpis": summary}),
+    }

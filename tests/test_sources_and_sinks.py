@@ -71,3 +71,12 @@ def test_summary_csv_round_trip(spark):
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
     header = open([os.path.join(path, f) for f in sorted(os.listdir(path)) if f.endswith(".csv")][0]).readline()
     assert header.startswith("metric_date,metric_date_dt,week_start,month_start,new_users")
+
+
+def test_report_set_matches_the_single_reports(spark):
+    source = data_dir("sf0.001")
+    reports = jobs.report_set(spark, source)
+    for name in ("daily_kpis", "monthly_rollup", "run_rate_matrix", "cohort_d7_conversion", "view_row_counts"):
+        single = getattr(jobs, name)(spark, source)
+        assert reports[name].exceptAll(single).count() == 0 and single.exceptAll(reports[name]).count() == 0
+    assert spark.table("df_daily").count() == reports["daily_kpis"].count()
