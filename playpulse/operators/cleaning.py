@@ -26,6 +26,16 @@ def eligible_accounts(accounts: DataFrame) -> DataFrame:
     )
 
 
+def checked_eligible_accounts(accounts: DataFrame) -> DataFrame:
+    """Eligible accounts, failing the job if any account key repeats or is NULL.
+
+    The key check runs over the whole accounts table, inside the aggregation
+    by account that the joins on account need anyway.
+    """
+    checked = unique_by_key(accounts.select("account_id", "is_player", "firstplay_date"), "account_id", "accounts")
+    return eligible_accounts(checked)
+
+
 def session_day_candidates(sessions: DataFrame, rng: ReportRange) -> DataFrame:
     """Distinct (account_id, metric_date) of sessions starting from S to E, all accounts."""
     return (
@@ -107,10 +117,10 @@ def daily_payments(priced: DataFrame) -> DataFrame:
 def account_milestones(eligible: DataFrame, first_purchases: DataFrame) -> DataFrame:
     """Lifetime first-play and first-purchase dates of each eligible account.
 
-    Both tables must have unique account keys; a repeat fails the job rather
-    than multiplying panel rows.
+    `eligible` must have unique keys (see `checked_eligible_accounts`); a
+    repeated first-purchase key fails the job rather than multiplying rows.
     """
-    players = unique_by_key(eligible.select("account_id", "firstplay_date"), "account_id", "accounts")
+    players = eligible.select("account_id", "firstplay_date")
     purchases = unique_by_key(
         first_purchases.select("account_id", "first_spend_dt"), "account_id", "first_purchases"
     )

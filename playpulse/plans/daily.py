@@ -42,7 +42,7 @@ class Prepared:
 
     @cached_property
     def eligible(self) -> DataFrame:
-        return C.eligible_accounts(self.sources.accounts)
+        return C.checked_eligible_accounts(self.sources.accounts)
 
     @cached_property
     def milestones(self) -> DataFrame:

@@ -72,7 +72,7 @@ def _run_available(writer, checkpoint: str) -> None:
 def _inputs(spark: SparkSession, source_dir: str, start, end):
     rng = ReportRange.of(start, end)
     src = read_sources(spark, source_dir)
-    return rng, src, C.eligible_accounts(src.accounts)
+    return rng, src, C.checked_eligible_accounts(src.accounts)
 
 
 def _sessions(spark: SparkSession, source_dir: str) -> DataFrame:

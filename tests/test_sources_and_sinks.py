@@ -80,3 +80,17 @@ def test_report_set_matches_the_single_reports(spark):
         single = getattr(jobs, name)(spark, source)
         assert reports[name].exceptAll(single).count() == 0 and single.exceptAll(reports[name]).count() == 0
     assert spark.table("df_daily").count() == reports["daily_kpis"].count()
+
+
+def test_repeated_key_of_a_non_player_also_blocks_the_report(spark):
+    rng = ReportRange.of("2024-01-01", "2024-01-31")
+    src = build_sources(
+        spark,
+        [(1, True, "2024-01-02"), (2, False, "2024-01-03"), (2, False, "2024-01-03")],
+        [(1, noon("2024-01-05"))],
+        [],
+        [(500, 5.0)],
+        [],
+    )
+    with pytest.raises(Exception, match="accounts.account_id must be unique"):
+        D.daily_kpis(D.prepare(src, rng)).collect()
