@@ -30,14 +30,14 @@ from playpulse.operators import panel as P
 from playpulse.operators.cohorts import cohort_rollup_from_payments
 from playpulse.operators.reports import DAILY_KPI_COLUMNS
 from playpulse.params import ReportRange
-from playpulse.sources.tables import Sources
+from playpulse.sources.tables import LazySources, Sources
 
 
 @dataclass
 class Prepared:
     """Lazily built intermediate tables of one run, shared by the reports."""
 
-    sources: Sources
+    sources: Sources | LazySources
     rng: ReportRange
 
     @cached_property
@@ -90,7 +90,7 @@ class Prepared:
         return P.reporting_calendar(self.panel)
 
 
-def prepare(sources: Sources, rng: ReportRange | None = None) -> Prepared:
+def prepare(sources: Sources | LazySources, rng: ReportRange | None = None) -> Prepared:
     return Prepared(sources, rng or ReportRange())
 
 

@@ -29,6 +29,29 @@ class Sources:
         return getattr(self, name)
 
 
+class LazySources:
+    """The five source tables of a folder, each read and checked on first use.
+
+    A report that needs two tables reads only those two footers.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | Mapping[str, str]):
+        self._spark = spark
+        self._location = location
+        self._tables: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = read_table(self._spark, self._location, name)
+        return self._tables[name]
+
+    accounts = property(lambda self: self.table("accounts"))
+    sessions = property(lambda self: self.table("sessions"))
+    checkouts = property(lambda self: self.table("checkouts"))
+    credit_prices = property(lambda self: self.table("credit_prices"))
+    first_purchases = property(lambda self: self.table("first_purchases"))
+
+
 def _type_text(t: T.DataType) -> str:
     # simpleString ignores nullability, which Parquet files do not carry reliably.
     return t.simpleString()
@@ -63,13 +86,14 @@ def read_table(spark: SparkSession, location: str | Mapping[str, str], name: str
     return check_schema(df, SCHEMAS[name], name)
 
 
-def read_sources(spark: SparkSession, location: str | Mapping[str, str]) -> Sources:
-    """Read the five source tables.
+def read_sources(spark: SparkSession, location: str | Mapping[str, str]) -> LazySources:
+    """The five source tables of a folder, read with their declared schemas.
 
     `location` is a folder holding `<name>.parquet` for each table, or a mapping
-    from table name to path. Reading is lazy apart from the Parquet footers.
+    from table name to path. Each table's schema is read and checked the
+    first time the table is used; rows are read only when a job runs.
     """
-    return Sources(**{name: read_table(spark, location, name) for name in SCHEMAS})
+    return LazySources(spark, location)
 
 
 def sources_from_frames(frames: Mapping[str, DataFrame]) -> Sources:
@@ -110,12 +134,15 @@ def key_report(df: DataFrame, table: str, key: str) -> DataFrame:
     )
 
 
-def validate_sources(sources: Sources) -> DataFrame:
+def validate_sources(sources: Sources | LazySources) -> DataFrame:
     """One row per key check of the lookup tables (accounts, credit_prices, first_purchases).
 
-    A check passes when null_keys and duplicate_keys are both 0. Reading the
-    sources through `read_sources` has already checked all five schemas.
+    A check passes when null_keys and duplicate_keys are both 0. All five
+    tables are read and their schemas checked first, so a missing column or a
+    changed type fails here too.
     """
+    for name in SCHEMAS:
+        sources.table(name)
     reports = [key_report(sources.table(t), t, k) for t, k in LOOKUP_KEYS]
     out = reports[0]
     for r in reports[1:]:
@@ -123,7 +150,7 @@ def validate_sources(sources: Sources) -> DataFrame:
     return out
 
 
-def assert_valid_sources(sources: Sources) -> None:
+def assert_valid_sources(sources: Sources | LazySources) -> None:
     """Raise before any report is built when a lookup key check fails."""
     failed = validate_sources(sources).where("null_keys > 0 OR duplicate_keys > 0").collect()
     if failed:
