@@ -13,14 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.functions.dates import day_number, days_in_month, month_start, period_index, week_start
-
-# The three populations an account-day can belong to, and the flag marking each.
-POPULATION_FLAGS = {
-    "users": "is_active_today",
-    "customers": "is_active_customer_today",
-    "payers": "paid_today",
-}
+from playpulse.functions.dates import GRAINS, day_number, days_in_month, month_start, period_index, week_start
 
 PANEL_COLUMNS = (
     "account_id",
@@ -60,7 +53,7 @@ def account_day_panel(session_days: DataFrame, payments: DataFrame, milestones:
     joined = spine.join(milestones, "account_id", "inner")
     active = F.coalesce(F.col("_has_session"), F.lit(False))
     revenue = F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(28,2)"))
-    return joined.select(
+    panel = joined.select(
         "account_id",
         "metric_date",
         "first_login_dt",
@@ -75,6 +68,7 @@ def account_day_panel(session_days: DataFrame, payments: DataFrame, milestones:
             & (F.col("first_purchase_date") <= F.col("metric_date"))
         ).alias("is_active_customer_today"),
     )
+    return panel.select(*PANEL_COLUMNS)
 
 
 def reporting_calendar(panel: DataFrame) -> DataFrame:
@@ -138,7 +132,7 @@ def _period_window(grain: str) -> Window:
 def period_to_date_columns() -> dict[str, Column]:
     """Whether each flag was set on some row of the account's week or month so far."""
     cols = {}
-    for grain in ("week", "month"):
+    for grain in GRAINS:
         w = _period_window(grain).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         for flag, out in _to_date_columns(grain).items():
             cols[out] = F.max(flag).over(w)
@@ -170,7 +164,7 @@ def _whole_period(grain: str) -> Window:
 def first_day_columns() -> dict[str, Column]:
     """First date in the whole week / month on which each flag is set, or NULL."""
     cols = {}
-    for grain in ("week", "month"):
+    for grain in GRAINS:
         for flag, out in _first_day_columns(grain).items():
             cols[out] = F.min(F.when(F.col(flag), F.col("metric_date"))).over(_whole_period(grain))
     return cols
@@ -271,7 +265,7 @@ def account_period_flags(panel: DataFrame) -> DataFrame:
     """Per account and week or month with a panel row: was each flag ever set in it."""
     panel = with_periods(panel)
     out = None
-    for grain in ("week", "month"):
+    for grain in GRAINS:
         part = panel.groupBy("account_id", F.col(f"{grain}_start").alias("period_start")).agg(
             F.max("is_active_today").alias("was_active"),
             F.max("paid_today").alias("paid"),
@@ -298,7 +292,7 @@ def prior_period_columns() -> dict[str, Column]:
     previous period gives an empty frame and false.
     """
     cols = {}
-    for grain in ("week", "month"):
+    for grain in GRAINS:
         w = Window.partitionBy("account_id").orderBy(period_index("metric_date", grain)).rangeBetween(-1, -1)
         for flag, out in _prior_columns(grain).items():
             cols[out] = F.coalesce(F.max(flag).over(w), F.lit(False))

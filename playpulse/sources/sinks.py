@@ -15,13 +15,19 @@ _COMMIT_SCHEMA = T.StructType(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and stored results (`spark.checkpoint.dir`)."""
+    """The cluster's shared folder for checkpoints and stored results.
+
+    Taken from `spark.checkpoint.dir`, else the SparkContext's checkpoint
+    folder, else `spark.sql.streaming.checkpointLocation`.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         try:
             folder = spark.sparkContext.getCheckpointDir()
         except Exception:
             folder = None
+    if not folder:
+        folder = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for checkpoints and stored results")
     return folder.rstrip("/")

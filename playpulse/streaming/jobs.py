@@ -59,9 +59,14 @@ PANEL_SCHEMA = T.StructType(
 )
 
 
+# Bumped whenever a stream's state or result layout changes, so a job never
+# resumes from a checkpoint written by an incompatible version.
+STATE_VERSION = 1
+
+
 def job_folder(spark: SparkSession, name: str, source_dir: str, rng: ReportRange) -> str:
     key = hashlib.sha256(f"{source_dir}|{rng.start}|{rng.end}".encode()).hexdigest()[:16]
-    return f"{shared_folder(spark)}/playpulse/{name}/{key}"
+    return f"{shared_folder(spark)}/playpulse/streams-v{STATE_VERSION}/{name}/{key}"
 
 
 def _run_available(writer, checkpoint: str) -> None:
