@@ -113,7 +113,11 @@ def out_of_range_payments(priced: DataFrame, rng: ReportRange) -> DataFrame:
 
 
 def first_purchase_mismatches(milestones: DataFrame, payments: DataFrame) -> DataFrame:
-    """Eligible accounts whose lifetime first-purchase date differs from their first paid day."""
+    """Eligible accounts whose lifetime first-purchase date differs from their first paid day.
+
+    Payments of ineligible accounts may be passed in; the join from the
+    milestones drops them.
+    """
     first_paid = (
         payments.where(F.col("revenue") > 0)
         .groupBy("account_id")

@@ -42,7 +42,11 @@ def cohort_account_value(
     rng: ReportRange,
     horizons: tuple[int, ...] = COHORT_HORIZONS,
 ) -> DataFrame:
-    """Per cohort account: paid within, and revenue within, each horizon. Non-payers get zeros."""
+    """Per cohort account: paid within, and revenue within, each horizon. Non-payers get zeros.
+
+    Payments of ineligible accounts may be passed in; the join from the
+    cohort members drops them.
+    """
     members = cohort_accounts(milestones, rng)
     joined = members.join(payments.select("account_id", "metric_date", "revenue"), "account_id", "left")
     return joined.groupBy("account_id", "cohort_date").agg(*horizon_value_exprs(horizons))

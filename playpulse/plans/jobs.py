@@ -90,7 +90,7 @@ def out_of_range_payments(spark, source_dir, start=None, end=None) -> DataFrame:
 
 def first_purchase_mismatches(spark, source_dir, start=None, end=None) -> DataFrame:
     prep = prepared(spark, source_dir, start, end)
-    return A.first_purchase_mismatches(prep.milestones, prep.payments)
+    return A.first_purchase_mismatches(prep.milestones, prep.candidate_payments)
 
 
 # --- per account-day windows ------------------------------------------------------
@@ -210,7 +210,7 @@ def calendar_rolling_regulars(spark, source_dir, start=None, end=None) -> DataFr
 
 def cohort_account_value(spark, source_dir, start=None, end=None) -> DataFrame:
     prep = prepared(spark, source_dir, start, end)
-    return K.cohort_account_value(prep.milestones, prep.payments, prep.rng)
+    return K.cohort_account_value(prep.milestones, prep.candidate_payments, prep.rng)
 
 
 def cohort_rollup(spark, source_dir, start=None, end=None) -> DataFrame:
