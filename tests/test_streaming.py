@@ -87,3 +87,27 @@ def test_repeated_delivery_of_a_file_is_not_double_counted(spark):
     pq.write_table(table, os.path.join(folder, "sessions.parquet", "part-900.parquet"))
     result = stream_jobs.streaming_daily_actives(spark, folder)
     assert_same_rows(result, folder, feeds_sql.STREAMING_DAILY_ACTIVES_SQL)
+
+
+def test_upsert_log_ignores_uncommitted_attempts_and_skips_replays(spark):
+    from pyspark.sql import types as T
+
+    from playpulse.streaming.sinks import UpsertLog
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    log = UpsertLog(os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "log"), ["k"], schema)
+    log.write_batch(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    # A batch that wrote its rows and stopped before committing.
+    (
+        spark.createDataFrame([(1, 999)], schema)
+        .selectExpr("k", "v", "CAST(1 AS BIGINT) AS batch_id", "'astopped' AS attempt")
+        .write.mode("append")
+        .partitionBy("batch_id", "attempt")
+        .parquet(log.changes)
+    )
+    assert sorted(tuple(r) for r in log.current(spark).collect()) == [(1, 10), (2, 20)]
+    # The batch runs again after the restart and commits.
+    log.write_batch(spark.createDataFrame([(1, 11)], schema), 1)
+    # A replay of an already committed batch changes nothing.
+    log.write_batch(spark.createDataFrame([(1, 555)], schema), 1)
+    assert sorted(tuple(r) for r in log.current(spark).collect()) == [(1, 11), (2, 20)]
