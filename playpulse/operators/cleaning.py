@@ -107,8 +107,13 @@ def priced_checkouts(accepted: DataFrame, credit_prices: DataFrame, prices: Data
 
 
 def daily_payments(priced: DataFrame) -> DataFrame:
-    """Revenue (exact decimal) and checkout count per account and purchase date."""
-    return priced.groupBy("account_id", "metric_date").agg(
+    """Revenue (exact decimal) and checkout count per account and purchase date.
+
+    Account and purchase date are never NULL; stating it keeps every use of
+    this table the same plan, so Spark can reuse one shuffle for all of them.
+    """
+    keyed = priced.where(F.col("account_id").isNotNull() & F.col("metric_date").isNotNull())
+    return keyed.groupBy("account_id", "metric_date").agg(
         F.sum("dollar_amount").alias("revenue"),
         F.count(F.lit(1)).alias("transactions"),
     )

@@ -83,8 +83,11 @@ def cohort_rollup_from_payments(
     """
     members = cohort_accounts(milestones, rng)
     longest = max(horizons)
+    # Every payments row has at least one checkout; saying so keeps this read
+    # of the payments identical to the panel's, so Spark shares one shuffle.
     payer_rows = (
-        payments.select("account_id", "metric_date", "revenue")
+        payments.where(F.col("transactions") > 0)
+        .select("account_id", "metric_date", "revenue")
         .join(members, "account_id", "inner")
         .where(F.col("metric_date").between(F.col("cohort_date"), F.date_add(F.col("cohort_date"), longest - 1)))
     )
