@@ -47,6 +47,12 @@ def timestamp_on_utc_dates(col: str, start: dt.date, end: dt.date) -> Column:
     return (F.col(col) >= lo) & (F.col(col) < hi)
 
 
+def date_in_range(col: str | Column, start: dt.date, end: dt.date) -> Column:
+    """A DATE column from start to end inclusive (pushed to Parquet as a range filter)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.between(F.lit(start), F.lit(end))
+
+
 def week_start(col: str | Column) -> Column:
     """Monday on or before the date."""
     c = F.col(col) if isinstance(col, str) else col

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playpulse.functions.checkout_rules import passes_checkout_rules
-from playpulse.functions.dates import timestamp_on_utc_dates, utc_date_of_millis, utc_date_of_timestamp
+from playpulse.functions.dates import date_in_range, timestamp_on_utc_dates, utc_date_of_millis, utc_date_of_timestamp
 from playpulse.params import ReportRange
 from playpulse.sources.tables import unique_by_key
 
@@ -36,6 +36,11 @@ def checked_eligible_accounts(accounts: DataFrame) -> DataFrame:
     return eligible_accounts(checked)
 
 
+def restrict_to_eligible(df: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Rows of eligible accounts only (a semi-join: no columns added, no rows repeated)."""
+    return df.join(eligible.select("account_id"), "account_id", "left_semi")
+
+
 def session_day_candidates(sessions: DataFrame, rng: ReportRange) -> DataFrame:
     """Distinct (account_id, metric_date) of sessions starting from S to E, all accounts."""
     return (
@@ -47,23 +52,17 @@ def session_day_candidates(sessions: DataFrame, rng: ReportRange) -> DataFrame:
 
 def session_days(sessions: DataFrame, eligible: DataFrame, rng: ReportRange) -> DataFrame:
     """Distinct account-days on which an eligible account started a session, from S to E."""
-    return session_day_candidates(sessions, rng).join(
-        eligible.select("account_id"), "account_id", "left_semi"
-    )
+    return restrict_to_eligible(session_day_candidates(sessions, rng), eligible)
 
 
 def accepted_checkout_candidates(checkouts: DataFrame, rng: ReportRange) -> DataFrame:
     """Checkout rows passing the date, state, header and provider rules, all accounts."""
-    return checkouts.where(
-        F.col("event_date").between(F.lit(rng.start), F.lit(rng.end)) & passes_checkout_rules()
-    )
+    return checkouts.where(date_in_range("event_date", rng.start, rng.end) & passes_checkout_rules())
 
 
 def accepted_checkouts(checkouts: DataFrame, eligible: DataFrame, rng: ReportRange) -> DataFrame:
     """Checkout rows that are real, successful player purchases. Repeats are kept."""
-    return accepted_checkout_candidates(checkouts, rng).join(
-        eligible.select("account_id"), "account_id", "left_semi"
-    )
+    return restrict_to_eligible(accepted_checkout_candidates(checkouts, rng), eligible)
 
 
 def price_lookup(credit_prices: DataFrame, broadcast_max_rows: int = PRICE_BROADCAST_MAX_ROWS) -> DataFrame:

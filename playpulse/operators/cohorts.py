@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playpulse.functions.counting import count_accounts
+from playpulse.functions.dates import date_in_range
 from playpulse.params import COHORT_HORIZONS, ReportRange
 
 
@@ -31,7 +32,7 @@ def horizon_value_exprs(horizons: tuple[int, ...] = COHORT_HORIZONS) -> list[Col
 
 def cohort_accounts(milestones: DataFrame, rng: ReportRange) -> DataFrame:
     """Eligible accounts whose first play falls from S to E, with that date as cohort."""
-    return milestones.where(F.col("first_login_dt").between(F.lit(rng.start), F.lit(rng.end))).select(
+    return milestones.where(date_in_range("first_login_dt", rng.start, rng.end)).select(
         "account_id", F.col("first_login_dt").alias("cohort_date")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.counting import count_accounts, ratio
-from playpulse.functions.dates import month_start, week_start
+from playpulse.functions.dates import date_in_range, month_start, week_start
 from playpulse.operators import panel as P
 from playpulse.params import ReportRange
 
@@ -23,7 +23,7 @@ def by_date(df: DataFrame, exprs: list[Column]) -> DataFrame:
 def new_users_by_date(milestones: DataFrame, rng: ReportRange, approx: bool = False) -> DataFrame:
     """Eligible accounts per lifetime first-play date from S to E, with or without sessions."""
     return (
-        milestones.where(F.col("first_login_dt").between(F.lit(rng.start), F.lit(rng.end)))
+        milestones.where(date_in_range("first_login_dt", rng.start, rng.end))
         .groupBy(F.col("first_login_dt").alias("metric_date"))
         .agg(count_accounts(F.lit(True), approx).alias("new_users"))
     )

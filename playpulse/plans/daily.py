@@ -70,7 +70,7 @@ class Prepared:
         # Aggregate first, then keep eligible accounts: the join sees one row
         # per account-day instead of every checkout row. Same rows as
         # aggregating the eligible priced checkouts.
-        return self.candidate_payments.join(self.eligible.select("account_id"), "account_id", "left_semi")
+        return C.restrict_to_eligible(self.candidate_payments, self.eligible)
 
     # The panel path: account-days and payments of all accounts, made
     # eligible by the join with the milestones.

@@ -60,8 +60,7 @@ def _day_timestamp(date_col: str) -> F.Column:
 def session_day_stream(sessions: DataFrame, eligible: DataFrame, rng: ReportRange) -> DataFrame:
     """New eligible account-days, each emitted once however often its sessions arrive."""
     days = (
-        sessions.where(timestamp_on_utc_dates("session_start", rng.start, rng.end))
-        .join(eligible.select("account_id"), "account_id", "left_semi")
+        C.restrict_to_eligible(sessions.where(timestamp_on_utc_dates("session_start", rng.start, rng.end)), eligible)
         .select("account_id", utc_date_of_timestamp("session_start").alias("metric_date"), "received_at")
     )
     return (
@@ -80,9 +79,7 @@ def priced_checkout_stream(
     checkouts: DataFrame, eligible: DataFrame, prices: DataFrame, rng: ReportRange
 ) -> DataFrame:
     """Accepted, priced checkout rows as they arrive; repeats are kept, as in batch."""
-    accepted = C.accepted_checkout_candidates(checkouts, rng).join(
-        eligible.select("account_id"), "account_id", "left_semi"
-    )
+    accepted = C.restrict_to_eligible(C.accepted_checkout_candidates(checkouts, rng), eligible)
     return C.priced_checkouts(accepted, None, prices)
 
 
@@ -114,8 +111,7 @@ def account_day_stream(
     nothing; checkouts add their price and one transaction each.
     """
     from_sessions = (
-        sessions.where(timestamp_on_utc_dates("session_start", rng.start, rng.end))
-        .join(eligible.select("account_id"), "account_id", "left_semi")
+        C.restrict_to_eligible(sessions.where(timestamp_on_utc_dates("session_start", rng.start, rng.end)), eligible)
         .select(
             "account_id",
             utc_date_of_timestamp("session_start").alias("metric_date"),

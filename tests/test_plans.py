@@ -50,3 +50,8 @@ def test_checkout_filters_reach_the_scan(spark):
     )
     scan = [b for b in text.split("\n\n") if "checkouts.parquet" in b and "Scan parquet" in b][0]
     assert "GreaterThanOrEqual(event_date" in scan and "In(request_state" in scan
+
+
+def test_no_window_or_aggregate_runs_on_a_single_partition(daily_plan):
+    # An unpartitioned window or a global aggregate would pull all rows into one task.
+    assert "SinglePartition" not in daily_plan
