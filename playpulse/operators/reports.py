@@ -166,17 +166,27 @@ def kpi_summary(daily: DataFrame) -> DataFrame:
     )
 
 
-def retention_series(summary: DataFrame) -> DataFrame:
-    """The six customer and payer retention series behind the retention charts."""
-    return summary.select(
-        "metric_date_dt",
-        "dod_customer_retention",
-        "wow_customer_retention",
-        "mom_customer_retention",
-        "dod_payer_retention",
-        "wow_payer_retention",
-        "mom_payer_retention",
-    )
+RETENTION_SERIES = (
+    "dod_customer_retention",
+    "wow_customer_retention",
+    "mom_customer_retention",
+    "dod_payer_retention",
+    "wow_payer_retention",
+    "mom_payer_retention",
+)
+
+
+def retention_series(summary: DataFrame, long: bool = False) -> DataFrame:
+    """The six customer and payer retention series behind the retention charts.
+
+    Wide by default (one column per series). With `long=True`, one row per
+    date and series (`series`, `retention`), the shape most charting tools
+    plot directly; NULL ratios stay NULL rows.
+    """
+    wide = summary.select("metric_date_dt", *RETENTION_SERIES)
+    if not long:
+        return wide
+    return wide.unpivot("metric_date_dt", list(RETENTION_SERIES), "series", "retention")
 
 
 MONTHLY_ROLLUP_COLUMNS = (

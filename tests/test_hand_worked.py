@@ -165,3 +165,12 @@ def test_run_rate_matrix(daily):
     assert sorted({r["ARPMAC"] for r in grid}) == [4.0, 4.5, 5.0, 6.0, 7.0, 8.0]
     rates = [r["AnnualRunRate"] for r in grid]
     assert (min(rates), max(rates)) == (96.0, 288.0)
+
+
+def test_retention_series_long_form(daily):
+    summary = R.kpi_summary(daily)
+    wide = R.retention_series(summary)
+    long = R.retention_series(summary, long=True)
+    assert long.count() == wide.count() * 6
+    row = long.where("metric_date_dt = '2024-01-29' AND series = 'wow_customer_retention'").collect()
+    assert len(row) == 1
