@@ -92,6 +92,19 @@ class Prepared:
     def calendar(self) -> DataFrame:
         return P.reporting_calendar(self.panel)
 
+    def materialize(self) -> "Prepared":
+        """Write the panel and the payments to the shared checkpoint folder and read them back.
+
+        Every report derived afterwards reads the written rows instead of
+        recomputing them from the raw feeds, and a lost executor costs a
+        re-read of checkpoint files rather than a rescan of the sessions.
+        Uses the session's checkpoint folder (`spark.checkpoint.dir`).
+        """
+        self.__dict__["candidate_payments"] = self.candidate_payments.checkpoint(eager=True)
+        self.__dict__["panel"] = self.panel.checkpoint(eager=True)
+        self.__dict__.pop("calendar", None)
+        return self
+
 
 def prepare(sources: Sources | LazySources, rng: ReportRange | None = None) -> Prepared:
     return Prepared(sources, rng or ReportRange())

@@ -315,18 +315,51 @@ def kpi_summary_csv(spark, source_dir, start=None, end=None, path: str | None =
     return spark.read.schema(summary.schema).csv(path, header=True, nullValue="NA")
 
 
-def report_set(spark, source_dir, start=None, end=None) -> dict[str, DataFrame]:
-    """The daily table, the summary and every chart report of one run, sharing one computation.
-
-    The daily table has one row per reporting date, so it is cached (filled on
-    first use) and every report below reads the cached rows instead of
-    recomputing the panel. Both tables are published as the views `df_daily`
-    and `summary_kpis`.
+def report_set(spark, source_dir, start=None, end=None, materialize: bool = True) -> dict[str, DataFrame]:
+    """Every batch report of one run, sharing one computation of the panel.
+
+    With `materialize` (the default) the account-day panel and the payments
+    are checkpointed once to the shared checkpoint folder, so the sessions
+    are scanned once for all reports and the lineage of each report starts
+    at the written panel. The daily table has one row per reporting date; it
+    is cached and published as the view `df_daily`, the summary as
+    `summary_kpis`. Nothing runs until a report is acted on, except the
+    checkpoint itself.
     """
-    daily = W.publish_view(D.daily_kpis(prepared(spark, source_dir, start, end)), "df_daily", cache=True)
+    prep = prepared(spark, source_dir, start, end)
+    if materialize:
+        prep.materialize()
+    panel = prep.panel
+    daily = W.publish_view(D.daily_kpis(prep), "df_daily", cache=True)
     summary = W.publish_view(R.kpi_summary(daily), "summary_kpis")
     monthly = R.monthly_rollup(summary)
     return {
+        "account_day_panel": panel,
+        "reporting_calendar": prep.calendar,
+        "previous_row_flags": P.previous_row_flags(panel),
+        "period_to_date_flags": P.period_to_date_flags(panel),
+        "first_day_in_period": P.first_day_in_period(panel),
+        "trailing_active_days": P.trailing_active_days(panel),
+        "period_active_days": P.period_active_days(panel),
+        "account_regular_flags": P.account_regular_flags(panel),
+        "account_period_flags": P.account_period_flags(panel),
+        "prior_period_flags": P.prior_period_flags(panel),
+        "calendar_previous_day_flags": P.calendar_previous_day_flags(panel),
+        "calendar_trailing_active_days": P.calendar_trailing_active_days(panel),
+        "new_users_by_date": M.new_users_by_date(prep.milestones, prep.rng),
+        "new_customers_by_date": M.new_customers_by_date(panel),
+        "daily_revenue": M.daily_revenue(panel),
+        "daily_actives": M.daily_actives(panel),
+        "period_first_counts": M.period_first_counts(panel),
+        "period_to_date_actives": M.period_to_date_actives(panel),
+        "day_retention_counts": M.day_retention_counts(panel),
+        "period_retention_counts": M.period_retention_counts(panel),
+        "rolling_regulars": M.rolling_regulars(panel),
+        "period_regulars": M.period_regulars(panel),
+        "calendar_day_retention": M.calendar_day_retention(panel),
+        "calendar_period_retention": M.calendar_period_retention(panel),
+        "calendar_rolling_regulars": M.calendar_rolling_regulars(panel),
+        "cohort_rollup": K.cohort_rollup_from_payments(prep.candidate_payments, prep.milestones, prep.rng),
         "daily_kpis": daily,
         "kpi_summary": summary,
         "month_to_date_totals": R.month_to_date_totals(daily),

@@ -76,7 +76,17 @@ def test_summary_csv_round_trip(spark):
 def test_report_set_matches_the_single_reports(spark):
     source = data_dir("sf0.001")
     reports = jobs.report_set(spark, source)
-    for name in ("daily_kpis", "monthly_rollup", "run_rate_matrix", "cohort_d7_conversion", "view_row_counts"):
+    assert len(reports) == 38
+    for name in (
+        "account_day_panel",
+        "previous_row_flags",
+        "period_retention_counts",
+        "calendar_period_retention",
+        "cohort_rollup",
+        "daily_kpis",
+        "run_rate_matrix",
+        "view_row_counts",
+    ):
         single = getattr(jobs, name)(spark, source)
         assert reports[name].exceptAll(single).count() == 0 and single.exceptAll(reports[name]).count() == 0
     assert spark.table("df_daily").count() == reports["daily_kpis"].count()
