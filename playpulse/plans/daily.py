@@ -18,6 +18,7 @@ The plan is laid out so the large inputs are shuffled as little as possible:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,6 +31,7 @@ from playpulse.operators import panel as P
 from playpulse.operators.cohorts import cohort_rollup_from_payments
 from playpulse.operators.reports import DAILY_KPI_COLUMNS
 from playpulse.params import ReportRange
+from playpulse.sources.sinks import shared_folder
 from playpulse.sources.tables import LazySources, Sources
 
 
@@ -92,16 +94,30 @@ class Prepared:
     def calendar(self) -> DataFrame:
         return P.reporting_calendar(self.panel)
 
-    def materialize(self) -> "Prepared":
-        """Write the panel and the payments to the shared checkpoint folder and read them back.
-
-        Every report derived afterwards reads the written rows instead of
-        recomputing them from the raw feeds, and a lost executor costs a
-        re-read of checkpoint files rather than a rescan of the sessions.
-        Uses the session's checkpoint folder (`spark.checkpoint.dir`).
+    def materialize(self, buckets: int | None = None) -> "Prepared":
+        """Write the panel as a table bucketed by account, and checkpoint the payments.
+
+        The panel goes to a new folder under the shared folder (`spark.checkpoint.dir`)
+        as a table bucketed and sorted by account, registered in the session
+        catalog. Every report derived afterwards reads it instead of
+        recomputing it from the raw feeds, and because it is stored
+        partitioned by account, the account windows run on it without another
+        shuffle. A lost executor then costs a re-read of written files, not a
+        rescan of the sessions. `buckets` defaults to the session's shuffle
+        partition count.
         """
+        spark = self.panel.sparkSession
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        name = f"playpulse_panel_{uuid.uuid4().hex[:12]}"
+        path = f"{shared_folder(spark)}/playpulse/panels/{name}"
+        (
+            self.panel.write.bucketBy(n, "account_id")
+            .sortBy("account_id", "metric_date")
+            .option("path", path)
+            .saveAsTable(name)
+        )
         self.__dict__["candidate_payments"] = self.candidate_payments.checkpoint(eager=True)
-        self.__dict__["panel"] = self.panel.checkpoint(eager=True)
+        self.__dict__["panel"] = spark.table(name)
         self.__dict__.pop("calendar", None)
         return self
 

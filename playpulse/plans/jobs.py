@@ -318,10 +318,11 @@ def kpi_summary_csv(spark, source_dir, start=None, end=None, path: str | None =
 def report_set(spark, source_dir, start=None, end=None, materialize: bool = True) -> dict[str, DataFrame]:
     """Every batch report of one run, sharing one computation of the panel.
 
-    With `materialize` (the default) the account-day panel and the payments
-    are checkpointed once to the shared checkpoint folder, so the sessions
-    are scanned once for all reports and the lineage of each report starts
-    at the written panel. The daily table has one row per reporting date; it
+    With `materialize` (the default) the account-day panel is written once
+    to the shared folder as a table bucketed by account (and the payments
+    checkpointed), so the sessions are scanned once for all reports, each
+    report's lineage starts at the written panel, and the account windows
+    read it without a shuffle. The daily table has one row per reporting date; it
     is cached and published as the view `df_daily`, the summary as
     `summary_kpis`. Nothing runs until a report is acted on, except the
     checkpoint itself.
