@@ -55,3 +55,22 @@ def test_checkout_filters_reach_the_scan(spark):
 def test_no_window_or_aggregate_runs_on_a_single_partition(daily_plan):
     # An unpartitioned window or a global aggregate would pull all rows into one task.
     assert "SinglePartition" not in daily_plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    source = data_dir("sf0.001")
+
+    def results():
+        return (
+            jobs.daily_kpis(spark, source).collect(),
+            jobs.priced_checkouts(spark, source).orderBy("request_id", "event_timestamp").collect(),
+        )
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    expected = results()
+    try:
+        for zone in ("America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert results() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
