@@ -48,19 +48,20 @@ COHORT_ROLLUP_SQL = with_base(f"WITH {COHORT_VALUE_CTE.strip()}\nSELECT * FROM c
 
 COHORT_HORIZON_CURVE_SQL = with_base(
     f"WITH {COHORT_VALUE_CTE.strip()},\n"
-    """h AS (SELECT * FROM (VALUES (1), (7), (30), (60), (90)) t(horizon))
-       SELECT cr.cohort_date, CAST(h.horizon AS INTEGER) AS horizon, cr.cohort_size,
-              CASE h.horizon WHEN 1 THEN cohort_d1_converted WHEN 7 THEN cohort_d7_converted
-                   WHEN 30 THEN cohort_d30_converted WHEN 60 THEN cohort_d60_converted
-                   ELSE cohort_d90_converted END AS converted,
-              CASE h.horizon WHEN 1 THEN cohort_d1_revenue WHEN 7 THEN cohort_d7_revenue
-                   WHEN 30 THEN cohort_d30_revenue WHEN 60 THEN cohort_d60_revenue
-                   ELSE cohort_d90_revenue END AS revenue,
-              CAST(CASE h.horizon WHEN 1 THEN cohort_d1_converted WHEN 7 THEN cohort_d7_converted
-                   WHEN 30 THEN cohort_d30_converted WHEN 60 THEN cohort_d60_converted
-                   ELSE cohort_d90_converted END AS DOUBLE) / cr.cohort_size AS conversion,
-              CAST(CASE h.horizon WHEN 1 THEN cohort_d1_revenue WHEN 7 THEN cohort_d7_revenue
-                   WHEN 30 THEN cohort_d30_revenue WHEN 60 THEN cohort_d60_revenue
-                   ELSE cohort_d90_revenue END AS DOUBLE) / cr.cohort_size AS revenue_per_account
-       FROM cr, h"""
+    """points AS (
+           SELECT cohort_date, cohort_size,
+                  unnest([
+                      {'horizon': 1, 'converted': cohort_d1_converted, 'revenue': cohort_d1_revenue},
+                      {'horizon': 7, 'converted': cohort_d7_converted, 'revenue': cohort_d7_revenue},
+                      {'horizon': 30, 'converted': cohort_d30_converted, 'revenue': cohort_d30_revenue},
+                      {'horizon': 60, 'converted': cohort_d60_converted, 'revenue': cohort_d60_revenue},
+                      {'horizon': 90, 'converted': cohort_d90_converted, 'revenue': cohort_d90_revenue}
+                  ]) AS p
+           FROM cr
+       )
+       SELECT cohort_date, CAST(p.horizon AS INTEGER) AS horizon, cohort_size,
+              p.converted AS converted, p.revenue AS revenue,
+              CAST(p.converted AS DOUBLE) / cohort_size AS conversion,
+              CAST(p.revenue AS DOUBLE) / cohort_size AS revenue_per_account
+       FROM points"""
 )

@@ -188,19 +188,23 @@ CALENDAR_PERIOD_RETENTION_SQL = with_base(
            FROM flagged
        ),
        per_date AS (
-           SELECT c.metric_date, g.grain, g.pop,
+           SELECT c.metric_date, c.g.grain AS grain, c.g.pop AS pop,
                   (SELECT count(*) FROM prev_members pm
-                    WHERE pm.grain = g.grain AND pm.pop = g.pop
-                      AND pm.next_start = CASE WHEN g.grain = 'week' THEN c.week_start ELSE c.month_start END) AS prior,
+                    WHERE pm.grain = c.g.grain AND pm.pop = c.g.pop
+                      AND pm.next_start = CASE WHEN c.g.grain = 'week' THEN c.week_start ELSE c.month_start END) AS prior,
                   (SELECT count(DISTINCT f.account_id) FROM flagged f JOIN prev_members pm
                       ON pm.account_id = f.account_id AND pm.grain = f.grain AND pm.pop = f.pop
                      AND pm.next_start = f.period_start
-                    WHERE f.grain = g.grain AND f.pop = g.pop
-                      AND f.period_start = CASE WHEN g.grain = 'week' THEN c.week_start ELSE c.month_start END
+                    WHERE f.grain = c.g.grain AND f.pop = c.g.pop
+                      AND f.period_start = CASE WHEN c.g.grain = 'week' THEN c.week_start ELSE c.month_start END
                       AND f.metric_date <= c.metric_date) AS ret
-           FROM cal c
-           CROSS JOIN (SELECT * FROM (VALUES ('week'), ('month')) a(grain),
-                                     (VALUES ('users'), ('customers'), ('payers')) b(pop)) g
+           FROM (
+               SELECT metric_date, week_start, month_start,
+                      unnest([{'grain': 'week', 'pop': 'users'}, {'grain': 'week', 'pop': 'customers'},
+                              {'grain': 'week', 'pop': 'payers'}, {'grain': 'month', 'pop': 'users'},
+                              {'grain': 'month', 'pop': 'customers'}, {'grain': 'month', 'pop': 'payers'}]) AS g
+               FROM cal
+           ) c
        ),
        wide_pd AS (
            SELECT metric_date,
