@@ -11,7 +11,9 @@ processing-time trigger) to keep the result current as new files land.
 from __future__ import annotations
 
 import hashlib
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -80,6 +82,22 @@ def _inputs(spark: SparkSession, source_dir: str, start, end):
     return rng, src, C.checked_eligible_accounts(src.accounts)
 
 
+@contextmanager
+def _pinned(df: DataFrame):
+    """Keep a static table cached, partitioned by account, for one run of a stream.
+
+    Every micro-batch joins its rows to this table; pinned, the table is read
+    and shuffled once per run instead of once per micro-batch, and the joins
+    only shuffle the stream side. Each run takes a fresh snapshot, and the
+    cache is released when the run ends.
+    """
+    pinned = df.repartition("account_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield pinned
+    finally:
+        pinned.unpersist()
+
+
 def _sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.read_feed(spark, table_path(source_dir, "sessions"), SESSIONS)
 
@@ -99,9 +117,10 @@ def streaming_session_days(spark: SparkSession, source_dir: str, start=None, end
     """Eligible account-days maintained from the session feed; each written once."""
     rng, _, eligible = _inputs(spark, source_dir, start, end)
     folder = job_folder(spark, "session_days", source_dir, rng)
-    days = feeds.session_day_stream(_sessions(spark, source_dir), eligible, rng)
-    writer = days.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/result")
-    _run_available(writer, f"{folder}/checkpoint")
+    with _pinned(eligible) as players:
+        days = feeds.session_day_stream(_sessions(spark, source_dir), players, rng)
+        writer = days.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/result")
+        _run_available(writer, f"{folder}/checkpoint")
     return spark.read.schema(SESSION_DAY_SCHEMA).parquet(f"{folder}/result")
 
 
@@ -110,8 +129,9 @@ def streaming_daily_actives(spark: SparkSession, source_dir: str, start=None, en
     rng, _, eligible = _inputs(spark, source_dir, start, end)
     folder = job_folder(spark, "daily_actives", source_dir, rng)
     log = UpsertLog(f"{folder}/result", ["metric_date"], DAILY_ACTIVE_SCHEMA)
-    counts = feeds.daily_active_stream(feeds.session_day_stream(_sessions(spark, source_dir), eligible, rng))
-    _to_upsert_log(counts, log, f"{folder}/checkpoint")
+    with _pinned(eligible) as players:
+        counts = feeds.daily_active_stream(feeds.session_day_stream(_sessions(spark, source_dir), players, rng))
+        _to_upsert_log(counts, log, f"{folder}/checkpoint")
     return log.current(spark)
 
 
@@ -120,10 +140,11 @@ def streaming_daily_payments(spark: SparkSession, source_dir: str, start=None, e
     rng, src, eligible = _inputs(spark, source_dir, start, end)
     folder = job_folder(spark, "daily_payments", source_dir, rng)
     log = UpsertLog(f"{folder}/result", ["account_id", "metric_date"], DAILY_PAYMENT_SCHEMA)
-    priced = feeds.priced_checkout_stream(
-        _checkouts(spark, source_dir), eligible, C.price_lookup(src.credit_prices), rng
-    )
-    _to_upsert_log(feeds.daily_payment_stream(priced), log, f"{folder}/checkpoint")
+    with _pinned(eligible) as players:
+        priced = feeds.priced_checkout_stream(
+            _checkouts(spark, source_dir), players, C.price_lookup(src.credit_prices), rng
+        )
+        _to_upsert_log(feeds.daily_payment_stream(priced), log, f"{folder}/checkpoint")
     return log.current(spark)
 
 
@@ -132,10 +153,11 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str, start=None, en
     rng, src, eligible = _inputs(spark, source_dir, start, end)
     folder = job_folder(spark, "daily_revenue", source_dir, rng)
     log = UpsertLog(f"{folder}/result", ["metric_date"], DAILY_REVENUE_SCHEMA)
-    priced = feeds.priced_checkout_stream(
-        _checkouts(spark, source_dir), eligible, C.price_lookup(src.credit_prices), rng
-    )
-    _to_upsert_log(feeds.daily_revenue_stream(priced), log, f"{folder}/checkpoint")
+    with _pinned(eligible) as players:
+        priced = feeds.priced_checkout_stream(
+            _checkouts(spark, source_dir), players, C.price_lookup(src.credit_prices), rng
+        )
+        _to_upsert_log(feeds.daily_revenue_stream(priced), log, f"{folder}/checkpoint")
     return log.current(spark)
 
 
@@ -144,12 +166,12 @@ def streaming_account_day_panel(spark: SparkSession, source_dir: str, start=None
     rng, src, eligible = _inputs(spark, source_dir, start, end)
     folder = job_folder(spark, "account_day_panel", source_dir, rng)
     log = UpsertLog(f"{folder}/result", ["account_id", "metric_date"], PANEL_SCHEMA)
-    priced = feeds.priced_checkout_stream(
-        _checkouts(spark, source_dir), eligible, C.price_lookup(src.credit_prices), rng
-    )
-    account_days = feeds.account_day_stream(_sessions(spark, source_dir), priced, eligible, rng)
-    milestones = C.account_milestones(eligible, src.first_purchases)
-    _to_upsert_log(
-        account_days, log, f"{folder}/checkpoint", finish=lambda batch: feeds.panel_rows(batch, milestones)
-    )
+    with _pinned(eligible) as players, _pinned(C.account_milestones(eligible, src.first_purchases)) as milestones:
+        priced = feeds.priced_checkout_stream(
+            _checkouts(spark, source_dir), players, C.price_lookup(src.credit_prices), rng
+        )
+        account_days = feeds.account_day_stream(_sessions(spark, source_dir), priced, players, rng)
+        _to_upsert_log(
+            account_days, log, f"{folder}/checkpoint", finish=lambda batch: feeds.panel_rows(batch, milestones)
+        )
     return log.current(spark)
