@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from helpers import data_dir
 
+from playpulse.operators import metrics as M
+from playpulse.operators import panel as P
 from playpulse.plans import jobs
 
 
@@ -74,3 +76,10 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
             assert results() == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_windows_on_the_written_panel_need_no_panel_shuffle(spark):
+    prep = jobs.prepared(spark, data_dir("sf0.001")).materialize()
+    for df in (P.account_regular_flags(prep.panel), M.period_retention_counts(prep.panel)):
+        plan = _plan(df)
+        assert "Exchange hashpartitioning(account_id" not in plan
