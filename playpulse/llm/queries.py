@@ -10,7 +10,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playpulse.llm import chunk_encoding, exact_dedup, near_dedup, packing, quality, secret_scan, url_filter, warc
+from playpulse.llm import (
+    chunk_encoding,
+    exact_dedup,
+    near_dedup,
+    packing,
+    quality,
+    repeated_passages,
+    secret_scan,
+    url_filter,
+    vector_dedup,
+    warc,
+)
 from playpulse.sources.tables import table_path
 
 #: Hosts and paths with a fixed verdict; the longest fitting rule decides.
@@ -70,3 +81,13 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group of equal texts of every document, with the digest of its normalised text."""
     return exact_dedup.duplicate_groups(_table(spark, source_dir, "documents"), digest_all=True)
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document repeats earlier passages of the corpus, and a digest of the rest."""
+    return repeated_passages.without_repeats(_table(spark, source_dir, "documents"))
+
+
+def similar_vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and group of every embedding by cosine."""
+    return vector_dedup.similar_vectors(_table(spark, source_dir, "embeddings"))
