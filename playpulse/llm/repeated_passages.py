@@ -71,6 +71,11 @@ def _runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return least[start], text[start], start, size, strings
 
 
+def _mark(ids: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A hash of a run's place."""
+    return _mix(_mix(ids.astype(np.uint64)) + start.astype(np.uint64))
+
+
 def _scan(docs: DataFrame, schema: str, rows: Callable[..., pa.RecordBatch]) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, size=SLICE):
@@ -119,22 +124,23 @@ def repeated_places(docs: DataFrame) -> DataFrame:
         anchor, text, start, size = anchor[keep], text[keep], start[keep], size[keep]
         block = _mix(strings[start] * np.uint64(31) + strings[start + size - 1]) + size.astype(np.uint64)
         place = start - np.r_[0, ends][text]
-        columns = [anchor.view("i8"), block.view("i8"), ids[text], place, size]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "block", "doc_id", "start", "size"])
-
-    found = stored(_scan(docs, "anchor bigint, block bigint, doc_id bigint, start bigint, size bigint", runs), "runs")
-    blocks = stored(
-        found.groupBy("anchor", "block").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first")),
-        "run-groups",
-    )
-    mixed = stored(blocks.groupBy("anchor").count().where("count > 1").select("anchor"), "mixed-anchors")
-    equal = stored(blocks.where("n > 1").join(mixed, "anchor", "left_anti").select("anchor", "block", "first"), "equal-runs")
-    later = F.struct("doc_id", "start") != F.col("first")
-    whole = found.join(equal, ["anchor", "block"]).where(later).select("doc_id", "start", (F.col("start") + F.col("size") + LENGTH - 1).alias("stop"))
-    edges = context.broadcast(_bitmap(mixed))
+        columns = [anchor.view("i8"), block.view("i8"), ids[text], place, size, _mark(ids[text], place).view("i8")]
+        names = ["anchor", "block", "doc_id", "start", "size", "mark"]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+
+    schema = "anchor bigint, block bigint, doc_id bigint, start bigint, size bigint, mark bigint"
+    found = stored(_scan(docs, schema, runs), "runs")
+    first = F.min(F.struct("doc_id", "start", "mark")).alias("first")
+    blocks = stored(found.groupBy("anchor", "block").agg(F.count(F.lit(1)).alias("n"), first), "run-groups")
+    later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))
+    whole = found.join(stored(blocks.where("n > 1").drop("n"), "equal-runs"), ["anchor", "block"]).where(later)
+    whole = whole.select("doc_id", "start", (F.col("start") + F.col("size") + LENGTH - 1).alias("stop"))
+    # Only runs that differ from others of their anchor may still hold equal strings, and one of each kind will do.
+    mixed = blocks.groupBy("anchor").count().where("count > 1").select("anchor")
+    edges = context.broadcast(_bitmap(blocks.join(mixed, "anchor", "left_semi").select(F.col("first.mark").alias("anchor"))))
 
     def single(ids, ends, anchor, text, start, size, strings):
-        keep = _has(edges.value, anchor)
+        keep = _has(edges.value, _mark(ids[text], start - np.r_[0, ends][text]))
         anchor, text, start, size = anchor[keep], text[keep], start[keep], size[keep]
         at = np.repeat(start - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
         text = np.repeat(text, size)
@@ -144,7 +150,7 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     strings = stored(_scan(docs, "anchor bigint, string bigint, doc_id bigint, start bigint", single), "strings")
     firsts = strings.groupBy("anchor", "string").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
     firsts = stored(firsts.where("n > 1").drop("n"), "first-strings")
-    rest = strings.join(firsts, ["anchor", "string"]).where(later).join(mixed, "anchor", "left_semi")
+    rest = strings.join(firsts, ["anchor", "string"]).where(later)
     return whole.unionByName(rest.select("doc_id", "start", (F.col("start") + LENGTH).alias("stop")))
 
 
