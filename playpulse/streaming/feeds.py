@@ -1,15 +1,10 @@
-"""Incremental versions of the session and checkout feeds.
-
-Each operator turns a streaming DataFrame of raw feed rows into a stream of
-the same rows the batch reports use; the filters, price lookup and flag rules
-are the batch ones, so a stream that has seen every row ends with exactly the
-batch result. Static tables (accounts, prices, first purchases) are joined to
-the stream as stream-static joins.
-
-State is bounded: session de-duplication keeps an account-day only as long
-as a session of that day can still arrive (by server arrival time), per-date
-aggregates are bounded by the calendar, and account-day aggregates expire
-once the event-time watermark passes their day.
+"""Reading the session and checkout feeds, and reducing each arriving batch.
+
+A batch is cut to what the reports need of it before it is stored: which
+account-days it has sessions on, and how many accepted checkouts of each credit
+amount fall on an account-day. These partial results can be combined in any order, so
+rows of any age count, in whatever order files land, and an account with very many rows
+sends few of them through a shuffle.
 """
 
 from __future__ import annotations
@@ -18,17 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playpulse.functions.dates import timestamp_on_utc_dates, utc_date_of_timestamp
+from playpulse.functions.checkout_rules import passes_checkout_rules
+from playpulse.functions.dates import date_in_range, utc_date_of_millis, utc_date_of_timestamp
 from playpulse.operators import cleaning as C
 from playpulse.params import ReportRange
 
-# Sessions arrive up to 20 days after they start; de-duplication state is kept
-# a little longer, measured on server arrival time so device clocks cannot
-# move it.
-SESSION_DEDUP_WINDOW = "22 days"
-
-# How long an account-day stays open for late rows, on purchase/session date.
-ACCOUNT_DAY_LATENESS = "35 days"
+SESSION_DAYS = T.StructType([T.StructField("account_id", T.LongType()), T.StructField("metric_date", T.DateType())])
+CHECKOUT_COUNTS = T.StructType(
+    [
+        T.StructField("account_id", T.LongType()),
+        T.StructField("metric_date", T.DateType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("credit_amount", T.LongType()),
+        T.StructField("transactions", T.LongType()),
+    ]
+)
 
 
 def stream_location(location: str) -> str:
@@ -52,109 +51,39 @@ def read_feed(
     return reader.parquet(stream_location(location))
 
 
-def _day_timestamp(date_col: str) -> F.Column:
-    """Midnight UTC of a date, as the event-time column of an account-day."""
-    return F.timestamp_seconds(F.unix_date(F.col(date_col)).cast("bigint") * F.lit(86400))
-
-
-def session_day_stream(sessions: DataFrame, eligible: DataFrame, rng: ReportRange) -> DataFrame:
-    """New eligible account-days, each emitted once however often its sessions arrive."""
+def new_session_days(sessions: DataFrame, known: DataFrame) -> DataFrame:
+    """Account-days of arriving sessions, of all accounts and dates, that `known` does not hold yet."""
     days = (
-        C.restrict_to_eligible(sessions.where(timestamp_on_utc_dates("session_start", rng.start, rng.end)), eligible)
-        .select("account_id", utc_date_of_timestamp("session_start").alias("metric_date"), "received_at")
+        sessions.where(F.col("session_start").isNotNull())
+        .select("account_id", utc_date_of_timestamp("session_start").alias("metric_date"))
+        .distinct()
+        .persist()
     )
-    return (
-        days.withWatermark("received_at", SESSION_DEDUP_WINDOW)
-        .dropDuplicatesWithinWatermark(["account_id", "metric_date"])
-        .select("account_id", "metric_date")
-    )
-
+    dates = [r["metric_date"] for r in days.select("metric_date").distinct().collect()]  # bounded by the calendar
+    return days.join(known.where(F.col("metric_date").isin(dates)), ["account_id", "metric_date"], "left_anti")
 
-def daily_active_stream(session_days: DataFrame) -> DataFrame:
-    """Running count of new account-days per date (update mode)."""
-    return session_days.groupBy("metric_date").agg(F.count(F.lit(1)).alias("daily_active_users"))
 
-
-def priced_checkout_stream(
-    checkouts: DataFrame, eligible: DataFrame, prices: DataFrame, rng: ReportRange
-) -> DataFrame:
-    """Accepted, priced checkout rows as they arrive; repeats are kept, as in batch."""
-    accepted = C.restrict_to_eligible(C.accepted_checkout_candidates(checkouts, rng), eligible)
-    return C.priced_checkouts(accepted, None, prices)
-
-
-def daily_payment_stream(priced: DataFrame) -> DataFrame:
-    """Revenue and transactions per account and purchase date (update mode)."""
+def checkout_counts(checkouts: DataFrame) -> DataFrame:
+    """Accepted checkouts per account-day, landing date and credit amount, of all accounts and dates."""
     return (
-        priced.withColumn("_day", _day_timestamp("metric_date"))
-        .withWatermark("_day", ACCOUNT_DAY_LATENESS)
-        .groupBy("account_id", "metric_date", "_day")
-        .agg(F.sum("dollar_amount").alias("revenue"), F.count(F.lit(1)).alias("transactions"))
-        .drop("_day")
-    )
-
-
-def daily_revenue_stream(priced: DataFrame) -> DataFrame:
-    """Revenue and accepted checkouts per purchase date (update mode)."""
-    return priced.groupBy("metric_date").agg(
-        F.sum("dollar_amount").cast("decimal(38,2)").alias("daily_revenue"),
-        F.count(F.lit(1)).alias("daily_transactions"),
-    )
-
-
-def account_day_stream(
-    sessions: DataFrame, priced: DataFrame, eligible: DataFrame, rng: ReportRange
-) -> DataFrame:
-    """Per account-day: any session, revenue and transactions, from both feeds (update mode).
-
-    Sessions contribute a flag through MAX, so repeated deliveries change
-    nothing; checkouts add their price and one transaction each.
-    """
-    from_sessions = (
-        C.restrict_to_eligible(sessions.where(timestamp_on_utc_dates("session_start", rng.start, rng.end)), eligible)
-        .select(
+        checkouts.where(passes_checkout_rules())
+        .groupBy(
             "account_id",
-            utc_date_of_timestamp("session_start").alias("metric_date"),
-            F.lit(True).alias("has_session"),
-            F.lit(0).cast("decimal(18,2)").alias("dollar_amount"),
-            F.lit(0).cast("bigint").alias("checkout"),
-        )
-    )
-    from_checkouts = priced.select(
-        "account_id",
-        "metric_date",
-        F.lit(False).alias("has_session"),
-        "dollar_amount",
-        F.lit(1).cast("bigint").alias("checkout"),
-    )
-    rows = from_sessions.unionByName(from_checkouts).withColumn("_day", _day_timestamp("metric_date"))
-    return (
-        rows.withWatermark("_day", ACCOUNT_DAY_LATENESS)
-        .groupBy("account_id", "metric_date", "_day")
-        .agg(
-            F.max("has_session").alias("is_active_today"),
-            F.sum("dollar_amount").alias("daily_revenue"),
-            F.sum("checkout").alias("daily_transactions"),
+            utc_date_of_millis("event_timestamp").alias("metric_date"),
+            "event_date",
+            F.coalesce(F.col("premium_credit"), F.lit(0)).cast("bigint").alias("credit_amount"),
         )
-        .drop("_day")
+        .agg(F.count(F.lit(1)).alias("transactions"))
     )
 
 
-def panel_rows(account_days: DataFrame, milestones: DataFrame) -> DataFrame:
-    """Finish updated account-days into panel rows (used on each micro-batch)."""
-    joined = account_days.join(milestones, "account_id", "inner")
-    return joined.select(
-        "account_id",
-        "metric_date",
-        "first_login_dt",
-        "first_purchase_date",
-        "daily_revenue",
-        "daily_transactions",
-        "is_active_today",
-        (F.col("daily_revenue") > 0).alias("paid_today"),
-        (
-            F.col("is_active_today")
-            & F.col("first_purchase_date").isNotNull()
-            & (F.col("first_purchase_date") <= F.col("metric_date"))
-        ).alias("is_active_customer_today"),
+def payments(counts: DataFrame, eligible: DataFrame, credit_prices: DataFrame, rng: ReportRange) -> DataFrame:
+    """Revenue and transactions per account-day from stored checkout counts."""
+    landed = C.restrict_to_eligible(counts.where(date_in_range("event_date", rng.start, rng.end)), eligible)
+    prices = C.price_lookup(credit_prices).withColumnRenamed("premium_credit", "credit_amount")
+    worth = F.coalesce(F.col("dollar_amount"), F.lit(0).cast("decimal(18,2)")) * F.col("transactions")
+    return (
+        landed.join(prices, "credit_amount", "left")
+        .groupBy("account_id", "metric_date")
+        .agg(F.sum(worth).cast("decimal(28,2)").alias("revenue"), F.sum("transactions").alias("transactions"))
     )

@@ -1,177 +1,106 @@
-"""Runnable streaming jobs: process every feed file available now, then read the result back.
-
-Each job keeps its checkpoint and its result table under the shared folder
-named by the session's `spark.checkpoint.dir`, in a sub-folder keyed by the
-source location and reporting range. Re-running a job resumes from its
-checkpoint: files already processed are not read again, and the result table
-is neither lost nor double-counted. Run the same job on a schedule (or with a
-processing-time trigger) to keep the result current as new files land.
+"""Runnable streaming jobs: take in every feed file that is new, then report on all rows so far.
+
+Each feed has one checkpoint and one store of partial results under the shared
+folder named by the session's `spark.checkpoint.dir`, keyed by the source
+location. All jobs use the same stores, and the reporting range and the account tables are applied
+on read. So the next run, on the next day or for another range, reads only files that have
+landed since, and late or backfilled rows count like any others. Run the jobs of
+one source one after another: a feed's checkpoint serves one query at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
-from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
+from playpulse.functions.dates import date_in_range
 from playpulse.operators import cleaning as C
+from playpulse.operators import panel as P
 from playpulse.params import ReportRange
 from playpulse.sources.schemas import CHECKOUTS, SESSIONS
 from playpulse.sources.sinks import shared_folder
 from playpulse.sources.tables import read_sources, table_path
 from playpulse.streaming import feeds
-from playpulse.streaming.sinks import UpsertLog
-
-SESSION_DAY_SCHEMA = T.StructType(
-    [T.StructField("account_id", T.LongType()), T.StructField("metric_date", T.DateType())]
-)
-DAILY_ACTIVE_SCHEMA = T.StructType(
-    [T.StructField("metric_date", T.DateType()), T.StructField("daily_active_users", T.LongType())]
-)
-DAILY_PAYMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("account_id", T.LongType()),
-        T.StructField("metric_date", T.DateType()),
-        T.StructField("revenue", T.DecimalType(28, 2)),
-        T.StructField("transactions", T.LongType()),
-    ]
-)
-DAILY_REVENUE_SCHEMA = T.StructType(
-    [
-        T.StructField("metric_date", T.DateType()),
-        T.StructField("daily_revenue", T.DecimalType(38, 2)),
-        T.StructField("daily_transactions", T.LongType()),
-    ]
-)
-PANEL_SCHEMA = T.StructType(
-    [
-        T.StructField("account_id", T.LongType()),
-        T.StructField("metric_date", T.DateType()),
-        T.StructField("first_login_dt", T.DateType()),
-        T.StructField("first_purchase_date", T.DateType()),
-        T.StructField("daily_revenue", T.DecimalType(28, 2)),
-        T.StructField("daily_transactions", T.LongType()),
-        T.StructField("is_active_today", T.BooleanType()),
-        T.StructField("paid_today", T.BooleanType()),
-        T.StructField("is_active_customer_today", T.BooleanType()),
-    ]
-)
-
-
-# Bumped whenever a stream's state or result layout changes, so a job never
-# resumes from a checkpoint written by an incompatible version.
-STATE_VERSION = 1
-
-
-def job_folder(spark: SparkSession, name: str, source_dir: str, rng: ReportRange) -> str:
-    key = hashlib.sha256(f"{source_dir}|{rng.start}|{rng.end}".encode()).hexdigest()[:16]
-    return f"{shared_folder(spark)}/playpulse/streams-v{STATE_VERSION}/{name}/{key}"
-
-
-def _run_available(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
-def _inputs(spark: SparkSession, source_dir: str, start, end):
-    rng = ReportRange.of(start, end)
-    src = read_sources(spark, source_dir)
-    return rng, src, C.checked_eligible_accounts(src.accounts)
+from playpulse.streaming.sinks import BatchStore
+
+# Bumped whenever the layout of a store changes, so that a job never resumes
+# from one written by an incompatible version.
+STATE_VERSION = 2
+
 
+def feed_folder(spark: SparkSession, source_dir: str, feed: str) -> str:
+    key = hashlib.sha256(source_dir.encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/playpulse/streams-v{STATE_VERSION}/{key}/{feed}"
 
-@contextmanager
-def _pinned(df: DataFrame):
-    """Keep a static table cached, partitioned by account, for one run of a stream.
 
-    Every micro-batch joins its rows to this table; pinned, the table is read
-    and shuffled once per run instead of once per micro-batch, and the joins
-    only shuffle the stream side. Each run takes a fresh snapshot, and the
-    cache is released when the run ends.
-    """
-    pinned = df.repartition("account_id").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield pinned
-    finally:
-        pinned.unpersist()
+def _take_in(stream: DataFrame, folder: str, handle) -> None:
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feeds.read_feed(spark, table_path(source_dir, "sessions"), SESSIONS)
+def stored_session_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account-day with a session, each written once, after taking in new session files."""
+    folder = feed_folder(spark, source_dir, "sessions")
+    store = BatchStore(f"{folder}/days", feeds.SESSION_DAYS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.add(feeds.new_session_days(batch, store.read(batch.sparkSession)), batch_id)
 
+    _take_in(feeds.read_feed(spark, table_path(source_dir, "sessions"), SESSIONS), folder, handle)
+    return store.read(spark)
 
-def _checkouts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feeds.read_feed(spark, table_path(source_dir, "checkouts"), CHECKOUTS)
 
+def stored_checkout_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted checkouts per account-day and credit amount, after taking in new checkout files."""
+    folder = feed_folder(spark, source_dir, "checkouts")
+    store = BatchStore(f"{folder}/counts", feeds.CHECKOUT_COUNTS, total=True)
 
-def _to_upsert_log(stream: DataFrame, log: UpsertLog, checkpoint: str, finish=None) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write_batch(finish(batch) if finish else batch, batch_id)
+        store.add(feeds.checkout_counts(batch), batch_id)
 
-    _run_available(stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    _take_in(feeds.read_feed(spark, table_path(source_dir, "checkouts"), CHECKOUTS), folder, handle)
+    return store.read(spark)
 
 
 def streaming_session_days(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    """Eligible account-days maintained from the session feed; each written once."""
-    rng, _, eligible = _inputs(spark, source_dir, start, end)
-    folder = job_folder(spark, "session_days", source_dir, rng)
-    with _pinned(eligible) as players:
-        days = feeds.session_day_stream(_sessions(spark, source_dir), players, rng)
-        writer = days.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/result")
-        _run_available(writer, f"{folder}/checkpoint")
-    return spark.read.schema(SESSION_DAY_SCHEMA).parquet(f"{folder}/result")
+    """Eligible account-days maintained from the session feed."""
+    rng = ReportRange.of(start, end)
+    eligible = C.checked_eligible_accounts(read_sources(spark, source_dir).accounts)
+    days = stored_session_days(spark, source_dir).where(date_in_range("metric_date", rng.start, rng.end))
+    return C.restrict_to_eligible(days, eligible)
 
 
 def streaming_daily_actives(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
     """Daily active users from the session feed; late sessions raise their own date's count."""
-    rng, _, eligible = _inputs(spark, source_dir, start, end)
-    folder = job_folder(spark, "daily_actives", source_dir, rng)
-    log = UpsertLog(f"{folder}/result", ["metric_date"], DAILY_ACTIVE_SCHEMA)
-    with _pinned(eligible) as players:
-        counts = feeds.daily_active_stream(feeds.session_day_stream(_sessions(spark, source_dir), players, rng))
-        _to_upsert_log(counts, log, f"{folder}/checkpoint")
-    return log.current(spark)
+    days = streaming_session_days(spark, source_dir, start, end)
+    return days.groupBy("metric_date").agg(F.count(F.lit(1)).alias("daily_active_users"))
 
 
 def streaming_daily_payments(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
     """Revenue and transactions per account-day from the checkout feed."""
-    rng, src, eligible = _inputs(spark, source_dir, start, end)
-    folder = job_folder(spark, "daily_payments", source_dir, rng)
-    log = UpsertLog(f"{folder}/result", ["account_id", "metric_date"], DAILY_PAYMENT_SCHEMA)
-    with _pinned(eligible) as players:
-        priced = feeds.priced_checkout_stream(
-            _checkouts(spark, source_dir), players, C.price_lookup(src.credit_prices), rng
-        )
-        _to_upsert_log(feeds.daily_payment_stream(priced), log, f"{folder}/checkpoint")
-    return log.current(spark)
+    sources = read_sources(spark, source_dir)
+    eligible = C.checked_eligible_accounts(sources.accounts)
+    counts = stored_checkout_counts(spark, source_dir)
+    return feeds.payments(counts, eligible, sources.credit_prices, ReportRange.of(start, end))
 
 
 def streaming_daily_revenue(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
     """Revenue and accepted checkouts per purchase date from the checkout feed."""
-    rng, src, eligible = _inputs(spark, source_dir, start, end)
-    folder = job_folder(spark, "daily_revenue", source_dir, rng)
-    log = UpsertLog(f"{folder}/result", ["metric_date"], DAILY_REVENUE_SCHEMA)
-    with _pinned(eligible) as players:
-        priced = feeds.priced_checkout_stream(
-            _checkouts(spark, source_dir), players, C.price_lookup(src.credit_prices), rng
+    return (
+        streaming_daily_payments(spark, source_dir, start, end)
+        .groupBy("metric_date")
+        .agg(
+            F.sum("revenue").cast("decimal(38,2)").alias("daily_revenue"),
+            F.sum("transactions").alias("daily_transactions"),
         )
-        _to_upsert_log(feeds.daily_revenue_stream(priced), log, f"{folder}/checkpoint")
-    return log.current(spark)
+    )
 
 
 def streaming_account_day_panel(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
     """The account-day panel maintained from both feeds; one current row per account and date."""
-    rng, src, eligible = _inputs(spark, source_dir, start, end)
-    folder = job_folder(spark, "account_day_panel", source_dir, rng)
-    log = UpsertLog(f"{folder}/result", ["account_id", "metric_date"], PANEL_SCHEMA)
-    with _pinned(eligible) as players, _pinned(C.account_milestones(eligible, src.first_purchases)) as milestones:
-        priced = feeds.priced_checkout_stream(
-            _checkouts(spark, source_dir), players, C.price_lookup(src.credit_prices), rng
-        )
-        account_days = feeds.account_day_stream(_sessions(spark, source_dir), priced, players, rng)
-        _to_upsert_log(
-            account_days, log, f"{folder}/checkpoint", finish=lambda batch: feeds.panel_rows(batch, milestones)
-        )
-    return log.current(spark)
+    sources = read_sources(spark, source_dir)
+    milestones = C.account_milestones(C.checked_eligible_accounts(sources.accounts), sources.first_purchases)
+    days = streaming_session_days(spark, source_dir, start, end)
+    return P.account_day_panel(days, streaming_daily_payments(spark, source_dir, start, end), milestones)

@@ -1,14 +1,10 @@
-"""Exactly-once sinks for streaming results that are updated in place.
+"""An exactly-once store of what each micro-batch adds.
 
-Spark's file sink only appends, so results whose rows change (a date's count,
-an account-day's revenue) are kept as an upsert log: every micro-batch writes
-its updated rows under its batch id, then records the batch as committed. A
-reader takes, for each key, the row of the latest committed batch.
-
-Replays are safe: a batch already committed is skipped, and a batch whose
-data was written but not committed (a stop part way) is written again under
-a new attempt id, the half-written attempt being ignored by readers. Nothing
-is ever deleted.
+Every micro-batch writes its rows to a folder of its own and then commits the
+folder under its batch id. Readers take committed folders only, one for each
+batch, so a batch that stopped part way or ran twice neither loses nor repeats rows. From
+time to time the committed folders are rewritten as one, which keeps reads
+bounded. Replaced folders stay where they are for readers that still use them.
 """
 
 from __future__ import annotations
@@ -21,65 +17,64 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType(), False), T.StructField("attempt", T.StringType(), False)]
+    [
+        T.StructField("first_batch", T.LongType(), False),
+        T.StructField("last_batch", T.LongType(), False),
+        T.StructField("folder", T.StringType(), False),
+    ]
 )
 
 
-class UpsertLog:
-    """A table of current rows by key, maintained from update-mode micro-batches."""
+class BatchStore:
+    """Rows added by micro-batches; `total` sums their last column over equal other columns."""
 
-    def __init__(self, root: str, keys: list[str], schema: T.StructType):
+    def __init__(self, root: str, schema: T.StructType, total: bool = False, compact_after: int = 16):
         self.root = root.rstrip("/")
-        self.keys = list(keys)
         self.schema = schema
-        self.changes = f"{self.root}/changes"
-        self.commits = f"{self.root}/commits"
+        self.total = total
+        self.compact_after = compact_after
 
-    def _commit_log(self, spark: SparkSession) -> DataFrame | None:
+    def _folders(self, spark: SparkSession) -> list:
+        """The commits that together cover every batch once, the widest first."""
         try:
-            return spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits)
-        except AnalysisException:
-            return None
+            commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/commits").collect()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        chosen, covered = [], -1
+        for commit in sorted(commits, key=lambda c: (c["first_batch"], -c["last_batch"], c["folder"])):
+            if commit["first_batch"] > covered:
+                chosen.append(commit)
+                covered = commit["last_batch"]
+        return chosen
+
+    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+        spark = rows.sparkSession
+        folder = uuid.uuid4().hex
+        rows.select(*self.schema.names).write.parquet(f"{self.root}/rows/{folder}")
+        commit = spark.createDataFrame([(first, last, folder)], _COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
-        log = self._commit_log(spark)
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return any(c["first_batch"] <= batch_id <= c["last_batch"] for c in self._folders(spark))
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch handler: append this batch's updated rows, then commit it."""
-        spark = batch.sparkSession
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's rows; a batch that is committed already is skipped."""
+        spark = rows.sparkSession
         if self.is_committed(spark, batch_id):
             return
-        attempt = "a" + uuid.uuid4().hex
-        (
-            batch.select(*[f.name for f in self.schema.fields])
-            .withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(attempt)})
-            .write.mode("append")
-            .partitionBy("batch_id", "attempt")
-            .parquet(self.changes)
-        )
-        spark.createDataFrame([(batch_id, attempt)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.commits
-        )
+        self._commit(rows, batch_id, batch_id)
+        if len(self._folders(spark)) > self.compact_after:
+            self._commit(self.read(spark), 0, batch_id)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """One row per key: its values in the latest committed batch."""
-        log = self._commit_log(spark)
-        full = T.StructType(
-            self.schema.fields
-            + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
-        )
-        if log is None:
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows of the committed batches."""
+        folders = [f"{self.root}/rows/{c['folder']}" for c in self._folders(spark)]
+        if not folders:
             return spark.createDataFrame([], self.schema)
-        changes = spark.read.schema(full).parquet(self.changes)
-        # A batch replayed after its commit may hold two committed attempts with
-        # the same rows; keep one.
-        chosen = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        rows = changes.join(chosen, ["batch_id", "attempt"], "left_semi")
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-        )
-        return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(
-            *[f.name for f in self.schema.fields]
-        )
+        rows = spark.read.schema(self.schema).parquet(*folders)
+        if not self.total:
+            return rows
+        *keys, amount = self.schema.names
+        return rows.groupBy(*keys).agg(F.sum(amount).alias(amount))

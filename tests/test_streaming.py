@@ -10,9 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from helpers import SOURCE_TABLES, assert_same_rows, data_dir
 
+from pyspark.sql import types as T
+
 from playpulse.operators import base_sql
 from playpulse.streaming import feeds_sql
 from playpulse.streaming import jobs as stream_jobs
+from playpulse.streaming.sinks import BatchStore
 
 
 def _stage_feeds(source: str, parts: int) -> tuple[str, list[tuple]]:
@@ -89,25 +92,45 @@ def test_repeated_delivery_of_a_file_is_not_double_counted(spark):
     assert_same_rows(result, folder, feeds_sql.STREAMING_DAILY_ACTIVES_SQL)
 
 
-def test_upsert_log_ignores_uncommitted_attempts_and_skips_replays(spark):
-    from pyspark.sql import types as T
-
-    from playpulse.streaming.sinks import UpsertLog
-
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-    log = UpsertLog(os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "log"), ["k"], schema)
-    log.write_batch(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
-    # A batch that wrote its rows and stopped before committing.
-    (
-        spark.createDataFrame([(1, 999)], schema)
-        .selectExpr("k", "v", "CAST(1 AS BIGINT) AS batch_id", "'astopped' AS attempt")
-        .write.mode("append")
-        .partitionBy("batch_id", "attempt")
-        .parquet(log.changes)
-    )
-    assert sorted(tuple(r) for r in log.current(spark).collect()) == [(1, 10), (2, 20)]
-    # The batch runs again after the restart and commits.
-    log.write_batch(spark.createDataFrame([(1, 11)], schema), 1)
-    # A replay of an already committed batch changes nothing.
-    log.write_batch(spark.createDataFrame([(1, 555)], schema), 1)
-    assert sorted(tuple(r) for r in log.current(spark).collect()) == [(1, 11), (2, 20)]
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_files_that_land_newest_first_and_one_feed_after_the_other_lose_nothing(spark, name):
+    job, sql = STREAMS[name]
+    folder, pieces = _stage_feeds(data_dir("sf0.001"), parts=3)
+    # All sessions months before the first checkout, and each feed from its newest file to its oldest.
+    for piece in sorted(pieces, key=lambda p: (p[0] == "checkouts", -p[1])):
+        _land(folder, piece)
+        if piece[1] != 1:
+            job(spark, folder)
+    assert_same_rows(job(spark, folder), folder, sql)
+
+
+def test_the_next_day_reads_only_new_files(spark):
+    folder, pieces = _stage_feeds(data_dir("sf0.001"), parts=2)
+    for piece in pieces:
+        _land(folder, piece)
+    stream_jobs.streaming_daily_payments(spark, folder, end="2024-12-30")
+    log = os.path.join(stream_jobs.feed_folder(spark, folder, "checkouts"), "checkpoint", "commits")
+    done = sorted(f for f in os.listdir(log) if f.isdigit())
+    result = stream_jobs.streaming_daily_payments(spark, folder)
+    assert sorted(f for f in os.listdir(log) if f.isdigit()) == done
+    assert_same_rows(result, folder, base_sql.DAILY_PAYMENTS_SQL)
+
+
+def test_batch_store_ignores_uncommitted_rows_skips_replays_and_compacts(spark):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())])
+    store = BatchStore(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store", schema, total=True, compact_after=3)
+    rows = lambda *r: spark.createDataFrame(list(r), schema)
+    found = lambda: sorted(tuple(r) for r in store.read(spark).collect())
+    assert found() == []
+    store.add(rows((1, 10), (2, 20)), 0)
+    rows((1, 999)).write.parquet(f"{store.root}/rows/stopped")  # wrote its rows and stopped before committing
+    assert found() == [(1, 10), (2, 20)]
+    store.add(rows((1, 1)), 1)
+    store.add(rows((1, 555)), 1)  # a replay
+    assert found() == [(1, 11), (2, 20)]
+    for batch in range(2, 9):
+        store.add(rows((3, 1)), batch)
+        assert len(store._folders(spark)) <= 3
+    assert found() == [(1, 11), (2, 20), (3, 7)]
+    store.add(rows((3, 100)), 4)  # a replay of a compacted batch
+    assert found() == [(1, 11), (2, 20), (3, 7)]
