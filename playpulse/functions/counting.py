@@ -12,10 +12,10 @@ def count_accounts(condition: Column, approx: bool = False, key: str = "account_
     The account-day panel has at most one row per account and date, so within a
     date a conditional row count is an exact distinct count and needs no
     de-duplicating Expand. With `approx=True` it is a HyperLogLog++ estimate
-    (5% relative standard deviation), the cheaper form for very large inputs.
+    (2% relative standard deviation), for comparison with tools that estimate.
     """
     if approx:
-        return F.approx_count_distinct(F.when(condition, F.col(key)))
+        return F.approx_count_distinct(F.when(condition, F.col(key)), 0.02)
     return F.count_if(condition)
 
 

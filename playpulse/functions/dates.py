@@ -65,14 +65,6 @@ def month_start(col: str | Column) -> Column:
     return F.trunc(c, "month")
 
 
-def period_start(col: str | Column, grain: str) -> Column:
-    if grain == "week":
-        return week_start(col)
-    if grain == "month":
-        return month_start(col)
-    raise ValueError(f"unknown grain {grain!r}")
-
-
 def period_index(col: str | Column, grain: str) -> Column:
     """Consecutive integer per period, so that the previous period is index - 1.
 

@@ -15,10 +15,6 @@ from playpulse.functions.dates import date_in_range, timestamp_on_utc_dates, utc
 from playpulse.params import ReportRange
 from playpulse.sources.tables import unique_by_key
 
-# Largest price list broadcast to every task; beyond it the lookup is a shuffle join.
-PRICE_BROADCAST_MAX_ROWS = 100_000
-
-
 def eligible_accounts(accounts: DataFrame) -> DataFrame:
     """Accounts that count as real players. An unknown (NULL) flag counts as a player."""
     return accounts.where(F.coalesce(F.col("is_player"), F.lit(True))).select(
@@ -61,21 +57,17 @@ def accepted_checkout_candidates(checkouts: DataFrame, rng: ReportRange) -> Data
 
 
 def accepted_checkouts(checkouts: DataFrame, eligible: DataFrame, rng: ReportRange) -> DataFrame:
-    """Checkout rows that are real, successful player purchases. Repeats are kept."""
-    return restrict_to_eligible(accepted_checkout_candidates(checkouts, rng), eligible)
+    """Checkout rows that are real, successful player purchases. Repeats are kept.
 
+    `eligible` may repeat accounts, since a semi-join multiplies no rows. Pass it without
+    an aggregation on top, so that adaptive execution can split an account with very many rows.
+    """
+    return restrict_to_eligible(accepted_checkout_candidates(checkouts, rng), eligible)
 
-def price_lookup(credit_prices: DataFrame, broadcast_max_rows: int = PRICE_BROADCAST_MAX_ROWS) -> DataFrame:
-    """The price list keyed by credit amount, broadcast when its row count is within bound.
 
-    The row count is checked on the table itself (a tiny job), so a price list
-    that grows past the bound falls back to a shuffle join instead of flooding
-    executor memory. A repeated credit amount fails the job.
-    """
-    prices = unique_by_key(credit_prices.select("premium_credit", "dollar_amount"), "premium_credit", "credit_prices")
-    if credit_prices.count() <= broadcast_max_rows:
-        return F.broadcast(prices)
-    return prices
+def price_lookup(credit_prices: DataFrame) -> DataFrame:
+    """The price list keyed by credit amount; a repeated amount fails the job."""
+    return unique_by_key(credit_prices.select("premium_credit", "dollar_amount"), "premium_credit", "credit_prices")
 
 
 def priced_checkouts(accepted: DataFrame, credit_prices: DataFrame, prices: DataFrame | None = None) -> DataFrame:

@@ -53,17 +53,6 @@ def cohort_account_value(
     return joined.groupBy("account_id", "cohort_date").agg(*horizon_value_exprs(horizons))
 
 
-def cohort_rollup(
-    account_value: DataFrame, approx: bool = False, horizons: tuple[int, ...] = COHORT_HORIZONS
-) -> DataFrame:
-    """Per cohort day: size, converted accounts and revenue at each horizon."""
-    return account_value.groupBy("cohort_date").agg(
-        count_accounts(F.lit(True), approx).alias("cohort_size"),
-        *[F.sum(f"d{n}_paid").cast("bigint").alias(f"cohort_d{n}_converted") for n in horizons],
-        *[F.sum(f"d{n}_rev").alias(f"cohort_d{n}_revenue") for n in horizons],
-    )
-
-
 def cohort_rollup_from_payments(
     payments: DataFrame,
     milestones: DataFrame,

@@ -28,15 +28,6 @@ PANEL_COLUMNS = (
 )
 
 
-def activity_spine(session_days: DataFrame, payments: DataFrame) -> DataFrame:
-    """Distinct (account_id, metric_date) pairs with a session or a payment."""
-    return (
-        session_days.select("account_id", "metric_date")
-        .unionByName(payments.select("account_id", "metric_date"))
-        .distinct()
-    )
-
-
 def account_day_panel(session_days: DataFrame, payments: DataFrame, milestones: DataFrame) -> DataFrame:
     """One state row per account and day with a session or a purchase.
 

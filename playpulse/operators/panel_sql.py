@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the per-account-day window columns.
 
 Windows are replaced by self-joins on each account's row number and by
-per-period aggregates joined back, which is how the columns are defined.
+lookups on the panel itself.
 """
 
 from __future__ import annotations
@@ -37,8 +37,6 @@ ptd_m AS (
 ),
 apw AS (
     SELECT account_id, week_start AS period_start,
-           bool_or(is_active_today) AS was_active, bool_or(paid_today) AS paid,
-           bool_or(is_active_customer_today) AS was_active_customer,
            min(metric_date) FILTER (WHERE is_active_today) AS first_user,
            min(metric_date) FILTER (WHERE is_active_customer_today) AS first_cust,
            min(metric_date) FILTER (WHERE paid_today) AS first_paid,
@@ -47,8 +45,6 @@ apw AS (
 ),
 apm AS (
     SELECT account_id, month_start AS period_start,
-           bool_or(is_active_today) AS was_active, bool_or(paid_today) AS paid,
-           bool_or(is_active_customer_today) AS was_active_customer,
            min(metric_date) FILTER (WHERE is_active_today) AS first_user,
            min(metric_date) FILTER (WHERE is_active_customer_today) AS first_cust,
            min(metric_date) FILTER (WHERE paid_today) AS first_paid,
@@ -76,12 +72,18 @@ wide AS (
            tr.active_days_last_7, tr.active_days_last_30,
            w.active_days AS active_days_in_week, m.active_days AS active_days_in_month,
            CAST(day(last_day(a.metric_date)) AS INTEGER) AS days_in_month,
-           coalesce(lw.was_active, false) AS was_active_last_week,
-           coalesce(lw.paid, false) AS paid_last_week,
-           coalesce(lw.was_active_customer, false) AS was_active_customer_last_week,
-           coalesce(lm.was_active, false) AS was_active_last_month,
-           coalesce(lm.paid, false) AS paid_last_month,
-           coalesce(lm.was_active_customer, false) AS was_active_customer_last_month
+           EXISTS (FROM pw b WHERE b.account_id = a.account_id AND b.is_active_today
+                   AND b.week_start = a.week_start - 7) AS was_active_last_week,
+           EXISTS (FROM pw b WHERE b.account_id = a.account_id AND b.paid_today
+                   AND b.week_start = a.week_start - 7) AS paid_last_week,
+           EXISTS (FROM pw b WHERE b.account_id = a.account_id AND b.is_active_customer_today
+                   AND b.week_start = a.week_start - 7) AS was_active_customer_last_week,
+           EXISTS (FROM pw b WHERE b.account_id = a.account_id AND b.is_active_today
+                   AND b.month_start = CAST(a.month_start - INTERVAL 1 MONTH AS DATE)) AS was_active_last_month,
+           EXISTS (FROM pw b WHERE b.account_id = a.account_id AND b.paid_today
+                   AND b.month_start = CAST(a.month_start - INTERVAL 1 MONTH AS DATE)) AS paid_last_month,
+           EXISTS (FROM pw b WHERE b.account_id = a.account_id AND b.is_active_customer_today
+                   AND b.month_start = CAST(a.month_start - INTERVAL 1 MONTH AS DATE)) AS was_active_customer_last_month
     FROM pw a
     JOIN prev pv ON pv.account_id = a.account_id AND pv.metric_date = a.metric_date
     JOIN ptd_w tw ON tw.account_id = a.account_id AND tw.metric_date = a.metric_date
@@ -89,8 +91,6 @@ wide AS (
     JOIN apw w ON w.account_id = a.account_id AND w.period_start = a.week_start
     JOIN apm m ON m.account_id = a.account_id AND m.period_start = a.month_start
     JOIN trail tr ON tr.account_id = a.account_id AND tr.metric_date = a.metric_date
-    LEFT JOIN apw lw ON lw.account_id = a.account_id AND lw.period_start = CAST(a.week_start - INTERVAL 7 DAY AS DATE)
-    LEFT JOIN apm lm ON lm.account_id = a.account_id AND lm.period_start = CAST(a.month_start - INTERVAL 1 MONTH AS DATE)
 ),
 regs AS (
     SELECT *,
@@ -138,12 +138,6 @@ PRIOR_PERIOD_FLAGS_SQL = with_wide(
               was_active_last_month, paid_last_month, was_active_customer_last_month FROM wide"""
 )
 
-ACCOUNT_PERIOD_FLAGS_SQL = with_wide(
-    """SELECT account_id, 'week' AS grain, period_start, was_active, paid, was_active_customer FROM apw
-       UNION ALL
-       SELECT account_id, 'month' AS grain, period_start, was_active, paid, was_active_customer FROM apm"""
-)
-
 # Calendar reading: the row dated exactly one day earlier, and calendar-day frames.
 CALENDAR_PREVIOUS_DAY_FLAGS_SQL = with_base(
     """SELECT a.account_id, a.metric_date,

@@ -61,7 +61,7 @@ class Prepared:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return C.accepted_checkouts(self.sources.checkouts, self.eligible, self.rng)
+        return C.accepted_checkouts(self.sources.checkouts, C.eligible_accounts(self.sources.accounts), self.rng)
 
     @cached_property
     def priced(self) -> DataFrame:
@@ -106,6 +106,8 @@ class Prepared:
         rescan of the sessions. `buckets` defaults to the session's shuffle
         partition count.
         """
+        # First, so that the panel below is built on the written payments.
+        self.__dict__["candidate_payments"] = self.candidate_payments.checkpoint(eager=True)
         spark = self.panel.sparkSession
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         name = f"playpulse_panel_{uuid.uuid4().hex[:12]}"
@@ -116,7 +118,6 @@ class Prepared:
             .option("path", path)
             .saveAsTable(name)
         )
-        self.__dict__["candidate_payments"] = self.candidate_payments.checkpoint(eager=True)
         self.__dict__["panel"] = spark.table(name)
         self.__dict__.pop("calendar", None)
         return self

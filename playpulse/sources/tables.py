@@ -148,13 +148,3 @@ def validate_sources(sources: Sources | LazySources) -> DataFrame:
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
-
-
-def assert_valid_sources(sources: Sources | LazySources) -> None:
-    """Raise before any report is built when a lookup key check fails."""
-    failed = validate_sources(sources).where("null_keys > 0 OR duplicate_keys > 0").collect()
-    if failed:
-        raise ValueError(
-            "source key checks failed: "
-            + ", ".join(f"{r.table_name}.{r.key_column}" for r in failed)
-        )

@@ -174,3 +174,21 @@ def test_retention_series_long_form(daily):
     assert long.count() == wide.count() * 6
     row = long.where("metric_date_dt = '2024-01-29' AND series = 'wow_customer_retention'").collect()
     assert len(row) == 1
+
+
+def test_retention_ratios_are_returning_over_prior(spark):
+    # Made up: 4 users yesterday of whom 3 return, 5 payers of whom 1, and no customers.
+    names = {"d_over_d": "day", "w_over_w": "week", "m_over_m": "month"}
+    values = {"active_users": (4, 3), "payers": (5, 1), "active_customers": (0, 0)}
+    returning = {"active_users": "users", "payers": "payers", "active_customers": "customers"}
+    row = {}
+    for short, long in names.items():
+        for population, (prior, back) in values.items():
+            row[f"prior_{long}_{population}"] = prior
+            row[f"{short}_returning_{returning[population]}"] = back
+    ratios = R.retention_ratio_columns()
+    got = spark.createDataFrame([row]).select(*ratios).first().asDict()
+    for step in ("dod", "wow", "mom"):
+        assert got[f"{step}_retention"] == 0.75
+        assert got[f"{step}_payer_retention"] == 0.2
+        assert got[f"{step}_customer_retention"] is None
