@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.llm import exact_dedup, near_dedup, packing, quality, queries, secret_scan
-from playpulse.llm.storage import stored
+from playpulse.llm.membership import others
+from playpulse.llm.storage import stage_scratch, stored
 from playpulse.sources.tables import table_path
 
 
 def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents but for those that `verdicts` (doc_id, kept) rejects."""
-    dropped = stored(verdicts.where("NOT kept").select(F.col("doc_id").alias("_dropped")), "dropped")
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    return others(docs, "doc_id", stored(verdicts.where("NOT kept").select("doc_id"), "dropped"))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -48,12 +48,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     return packing.pack_documents(docs, queries.packing_tokenizer(), queries.SEQUENCE_TOKENS)
 
 
+# Each stage starts by removing the intermediate tables of the one before, whose result is written by then.
 STAGES = [
-    ("quality classifier", keep_good_text),
-    ("exact dedup", drop_copies),
-    ("near dedup", drop_near_copies),
-    ("secret scan", mask_secrets),
-    ("packing", pack_sequences),
+    ("quality classifier", stage_scratch(keep_good_text)),
+    ("exact dedup", stage_scratch(drop_copies)),
+    ("near dedup", stage_scratch(drop_near_copies)),
+    ("secret scan", stage_scratch(mask_secrets)),
+    ("packing", stage_scratch(pack_sequences)),
 ]
 
 

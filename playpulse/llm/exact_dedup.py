@@ -15,22 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playpulse.llm.membership import marked, others, slot
 from playpulse.llm.storage import stored, whole_text
 
 PREFIX_CHARS = 256
-#: Bits of the bitmap of shared groups: 4 MB, in rows of 32,768 bits.
-SLOTS = 1 << 25
 
 
 def normalised(text: Column) -> Column:
     return F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ")
 
 
-def _marked(bitmap: Column, position: Column) -> Column:
-    byte = F.conv(F.hex(F.substring(bitmap, F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10)
-    return F.coalesce(F.getbit(byte.cast("bigint"), (position % 8).cast("int")) == 1, F.lit(False))
-
-
 def duplicate_groups(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", digest_all: bool = False
 ) -> DataFrame:
@@ -45,23 +39,16 @@ def duplicate_groups(
     rows = docs.select(F.col(id_column).alias("doc_id"), text.alias("body")).select(
         "doc_id", "body", F.length("body").alias("size"), F.xxhash64(F.substring("body", 1, PREFIX_CHARS)).alias("head")
     )
-    slot = F.pmod(F.xxhash64("size", "head"), F.lit(SLOTS)) + 1
-    shared = (
-        rows.groupBy("size", "head")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select(F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("position"))
-        .groupBy("bucket")
-        .agg(F.bitmap_construct_agg("position").alias("bitmap"))
-    )
-    marked = (
-        rows.withColumn("bucket", F.bitmap_bucket_number(slot))
-        .join(F.broadcast(shared), "bucket", "left")
-        .withColumn("shared", _marked(F.col("bitmap"), F.bitmap_bit_position(slot)))
-    )
+    place = slot("size", "head")
+    shared = rows.groupBy("size", "head").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    marked_rows = marked(rows, place, shared, place)
     digest = F.sha2("body", 256)
     hashed = stored(
-        marked.select("doc_id", "shared", (digest if digest_all else F.when(F.col("shared"), digest)).alias("digest")),
+        marked_rows.select(
+            "doc_id",
+            F.col("marked").alias("shared"),
+            (digest if digest_all else F.when(F.col("marked"), digest)).alias("digest"),
+        ),
         "text-digests",
     )
     groups = stored(
@@ -85,5 +72,5 @@ def duplicate_groups(
 
 def without_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents with one row of each group of equal texts, all columns kept."""
-    dropped = duplicate_groups(docs, id_column, text_column).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(stored(dropped, "dropped-copies"), docs[id_column].eqNullSafe(F.col("_dropped")), "left_anti")
+    dropped = duplicate_groups(docs, id_column, text_column).where("NOT kept").select("doc_id")
+    return others(docs, id_column, stored(dropped, "dropped-copies"))

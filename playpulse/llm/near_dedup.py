@@ -16,7 +16,6 @@ member at one end, so none is lost. Similarities are computed on the whole shing
 
 from __future__ import annotations
 
-import functools
 import itertools
 from collections.abc import Iterator
 
@@ -24,11 +23,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playpulse.llm.batches import text_slices
+from playpulse.llm.blocks import block_pairs, meeting
 from playpulse.llm.components import components
+from playpulse.llm.membership import possible_members
 from playpulse.llm.storage import stored
 
 WORDS, SIMILARITY = 5, 0.8
@@ -41,6 +42,8 @@ DARTS = int(COORDINATES * (np.log(COORDINATES) + 3))
 #: Bits kept of each coordinate, and coordinates that may differ in them before two
 #: texts of one bucket are compared in full. At a similarity of 0.8, 45 differ on average and more than 68 in one pair of 10,000.
 BITS, DIFFERING = 4, 68
+#: Members up to which a bucket's remaining pairs are listed; larger ones are compared in blocks.
+SMALL = 32
 #: Members of a bucket that the others are compared with in one round.
 PIVOTS = 8
 
@@ -152,19 +155,13 @@ def _sketches(docs: DataFrame) -> DataFrame:
 
 def similar_pairs(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """Those of `pairs` (a, b) whose weighted Jaccard similarity is high enough."""
-    side = lambda name: sketches.select(F.col("id").alias(name), F.col("units").alias(f"units_{name}"))
+    side = lambda name: possible_members(sketches.select("id", "units"), "id", pairs.select(name)).toDF(name, f"units_{name}")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for a, b in zip(batch.column("units_a"), batch.column("units_b")):
-                a, b = np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)
-                if min(len(a), len(b)) < similarity * max(len(a), len(b)):
-                    kept.append(False)
-                    continue
-                both = np.sort(np.concatenate([a, b]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                kept.append(shared >= similarity * (len(both) - shared))
+            sets = zip(batch.column("units_a"), batch.column("units_b"))
+            load = lambda value: np.frombuffer(value.as_buffer(), np.uint32)
+            kept = [_alike(load(a), load(b), similarity) for a, b in sets]
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "b bigint, a bigint").select("a", "b")
@@ -208,27 +205,51 @@ def _linked(buckets: DataFrame, sketches: DataFrame, similarity: float) -> DataF
         left = largest.agg(F.sum("size").alias("members"), F.sum(F.col("size") * (F.col("size") - F.col("most"))).alias("pairs")).first()
         if not left["pairs"]:
             return groups
-        placed = stored(placed.join(largest.select("bucket", "largest"), "bucket"), "open-members")
+        placed = stored(placed.join(largest.select("bucket", "largest", "size"), "bucket"), "open-members")
         buckets = placed.select("bucket", "id")
         if left["pairs"] <= PIVOTS * left["members"] or (work is not None and left["pairs"] > work / 2):
             break
         work = left["pairs"]
-    placed = stored(placed.join(sketches.select("id", "marks"), "id"), "open-marks")
-    outside = placed.where("component != largest").select(
-        "bucket", F.col("id").alias("y"), F.col("component").alias("other"), F.col("marks").alias("other_marks")
-    )
-    rest = placed.join(outside, "bucket").where(
-        (F.expr("component != other AND (component = largest OR id < y)")) & (_differing("marks", "other_marks") <= DIFFERING)
-    )
-    return _compare(rest.select(F.col("id").alias("x"), "y"), links, tried, sketches, similarity)[2]
-
-
-def _differing(one: str, other: str) -> Column:
-    """How many coordinates differ in any of the bits kept in `marks`."""
-    words = len(range(0, COORDINATES, 64))
-    differ = lambda i: F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))
-    either = [functools.reduce(Column.bitwiseOR, [differ(bit * words + w) for bit in range(BITS)]) for w in range(words)]
-    return functools.reduce(Column.__add__, map(F.bit_count, either))
+    small, large = placed.where(F.col("size") <= SMALL), placed.where(F.col("size") > SMALL)
+    outside = small.where("component != largest").select("bucket", F.col("id").alias("y"), F.col("component").alias("other"))
+    rest = small.join(outside, "bucket").where("component != other AND (component = largest OR id < y)")
+    links, _, groups = _compare(rest.select(F.col("id").alias("x"), "y"), links, tried, sketches, similarity)
+    more = stored(_links_in_blocks(large, sketches, similarity).distinct(), "near-links")
+    return groups if more.isEmpty() else components(links.unionByName(more))
+
+
+def _links_in_blocks(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between components within crowded buckets (bucket, id, component, largest, size)."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        column = lambda name: table.column(name).to_numpy()
+        ids, component, outside = column("id"), column("component"), column("component") != column("largest")
+        one, other = meeting(table.column("left")[0].as_py(), table.column("right")[0].as_py(), column("side"))
+        marks = np.array(table.column("marks").to_pylist(), "i8").view(np.uint64).reshape(len(ids), BITS, -1)
+        differing = np.zeros((len(one), len(other)), "i8")
+        for word in range(marks.shape[2]):
+            either = np.zeros(differing.shape, np.uint64)
+            for bit in range(BITS):
+                either |= marks[one, bit, word][:, None] ^ marks[other, bit, word][None, :]
+            differing += np.bitwise_count(either)
+        open_pair = (component[one][:, None] != component[other][None, :]) & (outside[one][:, None] | outside[other][None, :])
+        found = np.argwhere(open_pair & (differing <= DIFFERING) & (ids[one][:, None] != ids[other][None, :]))
+        units = [np.frombuffer(u, np.uint32) for u in table.column("units").to_pylist()]
+        links = [(ids[one[i]], ids[other[j]]) for i, j in found if _alike(units[one[i]], units[other[j]], similarity)]
+        return pa.table({"a": pa.array([min(p) for p in links], pa.int64()), "b": pa.array([max(p) for p in links], pa.int64())})
+
+    content = possible_members(sketches.select("id", "marks", "units"), "id", members.select("id"))
+    dealt = block_pairs(members.join(content, "id"), "bucket").groupBy("bucket", "left", "right")
+    return dealt.applyInArrow(compare, "a bigint, b bigint")
+
+
+def _alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    """Whether two sorted sets of shingles are similar enough."""
+    if min(len(a), len(b)) < similarity * max(len(a), len(b)):
+        return False
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return shared >= similarity * (len(both) - shared)
 
 
 def _compare(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playpulse.llm.batches import text_slices
+from playpulse.llm.membership import members
 from playpulse.llm.storage import stored
 
 ORDER = 4
@@ -190,7 +191,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     document without text is rejected; without any trusted text all others are kept.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
-    trusted = docs.join(good, docs["doc_id"] == good["_good"], "left_semi").select("lang", F.coalesce("text", F.lit("")).alias("text"))
+    trusted = members(docs, "doc_id", good).select("lang", F.coalesce("text", F.lit("")).alias("text"))
     models = train(trusted)
     scores = stored(with_perplexity(docs, models), "perplexity")
     sample = scores.join(good, scores["doc_id"] == good["_good"], "left_semi").where("log_perplexity IS NOT NULL")

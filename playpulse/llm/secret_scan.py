@@ -44,7 +44,8 @@ def labelled_samples(docs: DataFrame, text_column: str = "text", documents: int
     base 64 serve as random strings.
     """
     texts = docs.select(whole_text(text_column).alias("text")).withColumn("order", F.xxhash64("text"))
-    texts = texts.select("order", "text").orderBy("order").limit(documents)
+    last = texts.select("order").orderBy("order").limit(documents).agg(F.max("order")).first()[0]
+    texts = texts.where(F.col("order") <= F.lit(last))
     bare = F.regexp_replace(F.regexp_replace(F.col("text"), ASSIGN, " "), f"{ACCESS}|{HEX}", " ")
     words = texts.select(F.explode(F.regexp_extract_all(bare, F.lit("[A-Za-z0-9+/_=-]{8,}"), F.lit(0))).alias("token"))
     digests = texts.select(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +31,39 @@ def work_folder(spark: SparkSession, label: str) -> str:
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     files.mkdirs(path)
     files.deleteOnExit(path)
+    if _stage_folders is not None:
+        _stage_folders.append(path)
     return folder
 
 
+#: Folders made inside the running stage of a pipeline, and those of the stage before.
+_stage_folders: list | None = None
+_finished_folders: list = []
+
+
+def stage_scratch(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Wrap a stage of a pipeline whose stages each read the written result of the one before.
+
+    When a stage begins, nothing needs the intermediate tables of the previous
+    one any more. They are removed then, so that a run needs room for those of one stage only.
+    """
+
+    @functools.wraps(stage)
+    def run(spark: SparkSession, *args) -> DataFrame:
+        global _stage_folders
+        while _finished_folders:
+            path = _finished_folders.pop()
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _stage_folders = []
+        try:
+            return stage(spark, *args)
+        finally:
+            _finished_folders.extend(_stage_folders)
+            _stage_folders = None
+
+    return run
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write `df` once to the shared folder and read it back.
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playpulse.llm.membership import marked, slot
 from playpulse.llm.storage import stored, work_folder
 
 FILE_BYTES = 64 << 20
@@ -68,7 +69,11 @@ def _with_first_page(pages: DataFrame) -> DataFrame:
     again = F.when(F.col("first_id") != F.col("page_id"), F.col("first_id"))
     links = pages.select("page_id", "digest").join(first, F.col("digest") == F.col("_digest"))
     links = links.select(F.col("page_id").alias("_page"), again.alias("refers_to")).where("refers_to IS NOT NULL")
-    return pages.join(stored(links, "revisits"), F.col("page_id") == F.col("_page"), "left").drop("_page")
+    links = stored(links, "revisits")
+    split = marked(pages, slot("page_id"), links, slot("_page"))  # most pages revisit nothing and skip the join
+    alone = split.where("NOT marked").withColumn("refers_to", F.lit(None).cast("bigint"))
+    again = split.where("marked").join(links, F.col("page_id") == F.col("_page"), "left").drop("_page")
+    return alone.unionByName(again).drop("marked")
 
 
 def write_archives(
