@@ -40,17 +40,18 @@ def labelled_samples(docs: DataFrame, text_column: str = "text", documents: int
     """Tokens labelled random or not: (token, random).
 
     Ordinary identifiers are the words of the `documents` texts with the
-    smallest hashes, without those that a pattern covers. Digests of the same texts in
+    smallest hashes that occur more than once, without those that a pattern covers. Digests of numbers in
     base 64 serve as random strings.
     """
     texts = docs.select(whole_text(text_column).alias("text")).withColumn("order", F.xxhash64("text"))
     last = texts.select("order").orderBy("order").limit(documents).agg(F.max("order")).first()[0]
-    texts = texts.where(F.col("order") <= F.lit(last))
+    texts = texts.where(F.col("order") <= F.lit(last)).distinct()
     bare = F.regexp_replace(F.regexp_replace(F.col("text"), ASSIGN, " "), f"{ACCESS}|{HEX}", " ")
     words = texts.select(F.explode(F.regexp_extract_all(bare, F.lit("[A-Za-z0-9+/_=-]{8,}"), F.lit(0))).alias("token"))
+    words = words.groupBy("token").count().where("count > 1").select("token")  # a secret hardly ever comes twice
     digests = texts.select(
         F.explode(
-            F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: F.base64(F.unhex(F.sha2(F.concat(i, "text"), 256))))
+            F.transform(F.sequence(F.lit(1), F.lit(64)), lambda i: F.base64(F.unhex(F.sha2(F.concat_ws(" ", i, "order"), 256))))
         ).alias("token")
     )
     return words.withColumn("random", F.lit(False)).unionByName(digests.withColumn("random", F.lit(True)))
@@ -74,7 +75,7 @@ def train(samples: DataFrame) -> TokenModel:
         .count()
         .collect()
     )
-    seen = {kind: [0.5] * (CODES * CODES) for kind in (False, True)}
+    seen = {kind: [0.1] * (CODES * CODES) for kind in (False, True)}
     for row in counts:
         seen[row["random"]][row["pair"]] += row["count"]
     logs = {}
