@@ -20,6 +20,7 @@ if TESTS not in sys.path:
 def spark():
     from pyspark.sql import SparkSession
 
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))  # for Python workers
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[*]")
