@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stored results.
 
     Taken from `spark.checkpoint.dir`, else the SparkContext's checkpoint
-    folder, else `spark.sql.streaming.checkpointLocation`.
+    folder, else `spark.sql.streaming.checkpointLocation`. A session on one
+    machine that names none gets a temporary folder; a cluster must name one.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
@@ -28,6 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
             folder = None
     if not folder:
         folder = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    if not folder and spark.sparkContext.master.startswith("local["):
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for checkpoints and stored results")
     return folder.rstrip("/")
