@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -14,19 +13,8 @@ from playpulse.sources.sinks import shared_folder
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in the shared folder, removed when this application's JVM ends.
-
-    A session on one machine that names no shared folder gets a temporary
-    one; on a cluster the setting `spark.checkpoint.dir` is required.
-    """
-    try:
-        root = shared_folder(spark)
-    except RuntimeError:
-        if not spark.sparkContext.master.startswith("local["):
-            raise
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.sparkContext.setCheckpointDir(root)
-    folder = f"{root}/{label}-{uuid.uuid4().hex}"
+    """A new folder in the shared folder, removed when this application's JVM ends."""
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     files.mkdirs(path)
