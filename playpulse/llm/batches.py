@@ -6,8 +6,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -16,12 +17,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text", size: int
     Missing texts become empty, so every slice holds plain strings.
     """
     for batch in batches:
-        column = batch.column(text).fill_null("").cast(pa.large_string())
-        batch = batch.set_column(batch.schema.get_field_index(text), text, column)
-        ends = np.frombuffer(column.buffers()[1], "<i8")[column.offset + 1 : column.offset + 1 + len(column)]
-        at = 0
-        while at < len(batch):
-            before = ends[at - 1] if at else ends[0] - len(column[0].as_buffer())
-            stop = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
-            yield batch.slice(at, stop - at)
-            at = stop
+        at = batch.schema.get_field_index(text)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False).astype("i8"))
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            part = batch.slice(start, stop - start)
+            yield part.set_column(at, text, part.column(at).fill_null("").cast(pa.large_string()))
+            start = stop

@@ -148,8 +148,8 @@ def train(trusted: DataFrame) -> dict[str, np.ndarray]:
             weight[at // SYMBOLS] = rest[own]
             table = np.repeat(weight, SYMBOLS) * np.resize(shorter, SYMBOLS**order)
             table[at] += share[own]
-            models[lang] = table
-    return {lang: np.log(table).astype("f4") for lang, table in models.items()}
+            models[lang] = np.log(table).astype("f4") if order == ORDER else table
+    return models
 
 
 def with_perplexity(docs: DataFrame, models: dict[str, np.ndarray], lang_column: str = "lang", text_column: str = "text", id_column: str = "doc_id") -> DataFrame:

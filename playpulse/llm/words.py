@@ -14,8 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words remembered between batches, at most; beyond it the memory starts afresh.
-WORDS = 400_000
+#: Words remembered between batches, at most; beyond it only those of the current batch are kept.
+WORDS = 150_000
+#: Words given to the tokenizer at once; its results take about a kilobyte each until they are read.
+AT_ONCE = 2_000
 LONGEST_KEPT = 48
 
 
@@ -41,8 +43,10 @@ class WordEncoder:
         for word in simple:  # one word of the tokenizer's own splitting, in lower case
             self._known[word] = np.array([t.id for t in model.tokenize(word.lower())], "<u4").tobytes()
         rest = [w for w in words if not (w.isascii() and w.isalpha())]
-        for word, found in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, "<u4").tobytes()
+        for i in range(0, len(rest), AT_ONCE):
+            part = rest[i : i + AT_ONCE]
+            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self._known[word] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of `texts` (no missing ones) in a row, and where each text's ids end."""
@@ -50,7 +54,7 @@ class WordEncoder:
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self._known) > WORDS:
-            self._known.clear()
+            self._known = {w: self._known[w] for w in words if w in self._known}
         self._learn([w for w in words if w not in self._known])
         found = [self._known[w] for w in words]
         for word in words:
