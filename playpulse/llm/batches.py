@@ -26,3 +26,4 @@ def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text", size: int
             part = batch.slice(start, stop - start)
             yield part.set_column(at, text, part.column(at).fill_null("").cast(pa.large_string()))
             start = stop
+        pa.default_memory_pool().release_unused()  # other stages of the job share this worker

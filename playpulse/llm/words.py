@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words remembered between batches, at most; beyond it only those of the current batch are kept.
-WORDS = 150_000
+WORDS = 300_000
 #: Words given to the tokenizer at once; its results take about a kilobyte each until they are read.
 AT_ONCE = 2_000
 LONGEST_KEPT = 48
