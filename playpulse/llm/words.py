@@ -19,6 +19,8 @@ WORDS = 300_000
 #: Words given to the tokenizer at once; its results take about a kilobyte each until they are read.
 AT_ONCE = 2_000
 LONGEST_KEPT = 48
+#: Such a tokenizer also parts words from these marks, so a space between them changes no ids but leaves fewer different words.
+MARK_AFTER_WORD = "([A-Za-z])([.,;:!?])"
 
 
 class WordEncoder:
@@ -50,7 +52,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of `texts` (no missing ones) in a row, and where each text's ids end."""
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, MARK_AFTER_WORD, r"\1 \2"))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self._known) > WORDS:
