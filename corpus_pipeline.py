@@ -45,7 +45,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of every document and their place in training sequences."""
-    return packing.pack_documents(docs, queries.packing_tokenizer(), queries.SEQUENCE_TOKENS)
+    return packing.pack_documents(docs, queries.packing_tokenizer(), queries.SEQUENCE_TOKENS, ids=True)
 
 
 # Each stage starts by removing the intermediate tables of the one before, whose result is written by then.

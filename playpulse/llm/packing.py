@@ -209,23 +209,20 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         .join(firsts, ["length", "_part"])
         .select(*pieces.columns, (F.col("_first") + F.col("_number") - 1).alias("number"))
     )
-    schema = T.StructType(
-        [*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
-    )
     span = int(places[:, 1].max(initial=0)) + 1
     keys = places[:, 0] * span + places[:, 1]
-    names = pieces.columns
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, number = batch.column("length").to_numpy(), batch.column("number").to_numpy()
-            row = places[np.searchsorted(keys, length * span + np.minimum(number, span - 1), side="right") - 1]
-            nth = number - row[:, 1]
-            extra = [pa.array(row[:, 2] + nth // row[:, 3]), pa.array(row[:, 4] + nth % row[:, 3] * length)]
-            kept = [batch.column(name) for name in names]
-            yield pa.RecordBatch.from_arrays(kept + extra, names=[*names, "sequence_id", "offset"])
-
-    return numbered.mapInArrow(place, schema)
+
+    # Only the two numbers go to Python, so that token ids stay where they are.
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
+        length, number = lengths.to_numpy(zero_copy_only=False), numbers.to_numpy(zero_copy_only=False)
+        row = places[np.searchsorted(keys, length * span + np.minimum(number, span - 1), side="right") - 1]
+        nth = number - row[:, 1]
+        found = [pa.array(row[:, 2] + nth // row[:, 3]), pa.array(row[:, 4] + nth % row[:, 3] * length)]
+        return pa.StructArray.from_arrays(found, names=["sequence_id", "offset"])
+
+    placed = numbered.withColumn("_place", place("length", "number"))
+    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, ids: bool = False) -> DataFrame:
