@@ -49,3 +49,12 @@ def others(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     split = marked(rows, slot(column), keys, slot("_key"))
     rest = split.where("marked").select(*rows.columns).join(keys, F.col(column) == F.col("_key"), "left_anti")
     return split.where("NOT marked").select(*rows.columns).unionByName(rest)
+
+
+def with_membership(rows: DataFrame, column: str, ids: DataFrame, name: str) -> DataFrame:
+    """`rows` with the column `name`: whether `column` is among `ids` (one column, no value twice)."""
+    keys = ids.toDF("_key")
+    split = marked(rows, slot(column), keys, slot("_key"))
+    possible = split.where("marked").join(keys, F.col(column) == F.col("_key"), "left")
+    found = possible.select(*rows.columns, F.col("_key").isNotNull().alias(name))
+    return split.where("NOT marked").select(*rows.columns, F.lit(False).alias(name)).unionByName(found)

@@ -3,12 +3,13 @@
 For each language a modified Kneser-Ney model of character 4-grams is trained
 on the texts that people have marked as good. Every document gets its
 perplexity under the model of its language, and is rejected above a
-quantile of the perplexities of that language's trusted texts.
+quantile of the perplexities of that language's trusted texts. Trusted texts are dealt
+into two halves, and each is scored by a model of the other half: a model that has
+read a text finds it too easy, and the limit would reject good texts that are new to it.
 
-Characters are folded into SYMBOLS classes, so a model has at most SYMBOLS^4
-cells however much text it has seen. Counts are summed and joined to their contexts in
-Spark, sharded by language and n-gram; the resulting table, of that fixed
-size, is sent to the tasks that score whole documents.
+The models are one Spark table, sharded by n-gram, with any number of languages. Documents
+are gathered in blocks. A block asks for each n-gram once, however often its
+documents use it, and meets the answers again to score its documents.
 """
 
 from __future__ import annotations
@@ -17,24 +18,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playpulse.llm.batches import text_slices
-from playpulse.llm.membership import members
+from playpulse.llm.membership import with_membership
 from playpulse.llm.storage import stored
 
 ORDER = 4
-SYMBOLS = 40
-#: Languages with a model of their own, those with most trusted text; the rest share one.
-LANGUAGES = 31
+#: Bits of a character in the code of an n-gram.
+BITS = 16
+#: Text whose n-grams are asked for together.
+BLOCK_BYTES = 16 << 20
 #: Documents above this quantile of trusted perplexity, with this margin on its logarithm, are rejected.
 QUANTILE, MARGIN = 0.99, 0.05
 #: A short text's log-perplexity scatters, so it is judged less by this much over the root of its length.
 SCATTER = 2.0
-#: Name of the model that serves every other language. No language code is empty.
+#: Name of the model of all trusted text, for documents without a language.
 COMMON = ""
+#: The halves of trusted text are 0 and 1; all other documents are scored by the model of both.
+BOTH = 2
 
 _GROUPS = {
     27: "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ", 28: "0123456789", 29: ".", 30: ",", 31: ";:?!'\"()-",
@@ -53,156 +58,200 @@ def _folding() -> np.ndarray:
     return table
 
 
-def _grams(texts: list[str], folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """4-gram codes of all texts in a row, and where each text's codes end.
 
     Every text is preceded by white space, so it has one 4-gram for each character.
     """
-    joined = "".join("   " + text for text in texts)
-    points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
-    symbols = folding[np.minimum(points, 0x250)]
-    codes = symbols[:-3] * SYMBOLS**3 + symbols[1:-2] * SYMBOLS**2 + symbols[2:-1] * SYMBOLS + symbols[3:]
-    sizes = np.array([len(t) for t in texts], "i8")
+    encoded = [("   " + text).encode("utf-16-le", "surrogatepass") for text in texts]
+    units = _folding()[np.minimum(np.frombuffer(b"".join(encoded), "<u2"), 0x250)]
+    codes = units[:-3] << 3 * BITS | units[1:-2] << 2 * BITS | units[2:-1] << BITS | units[3:]
+    sizes = np.array([len(e) // 2 - 3 for e in encoded], "i8")
     ends = np.cumsum(sizes)
     # The three codes that start at a text's last characters reach into the next text.
     place = np.arange(int(ends[-1])) + np.repeat(3 * np.arange(len(texts)), sizes)
     return codes[place], ends
 
 
-def count_grams(trusted: DataFrame) -> DataFrame:
-    """(lang, gram, n) over the whole texts of `trusted` (lang, text)."""
-    schema = pa.schema([("lang", pa.string()), ("gram", pa.int64()), ("n", pa.int64())])
+def _by_model(part: pa.RecordBatch | pa.Table, common: bool) -> Iterator[tuple[str, int, list[int]]]:
+    """The rows that each model scores, as (model, half, rows); with `common`, trusted texts also under that model."""
+    rows: dict[tuple[str, int], list[int]] = {}
+    for i, (lang, half) in enumerate(zip(part.column("lang").to_pylist(), part.column("half").to_pylist())):
+        rows.setdefault((lang or COMMON, half), []).append(i)
+        if common and lang and half != BOTH:
+            rows.setdefault((COMMON, half), []).append(i)
+    for (model, half), at in rows.items():
+        yield model, half, at
+
+
+def _blocks(docs: DataFrame, common: bool) -> DataFrame:
+    """Blocks of documents: rows with some `docs` of a block, and rows (model, half, gram, n) with its n-grams."""
+    schema = pa.schema(
+        [("block", pa.int64()), ("docs", pa.binary()), ("model", pa.string()), ("half", pa.int32()), ("gram", pa.int64()), ("n", pa.int64())]
+    )
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = TaskContext.get().partitionId() << 32, 0
+        found: dict[tuple[str, int], list[pa.Table]] = {}
+
+        def rows(n: int, /, **columns: pa.Array) -> pa.RecordBatch:
+            columns["block"] = pa.array(np.full(n, block))
+            return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for (model, half), tables in found.items():
+                sums = pa.concat_tables(tables).group_by("gram").aggregate([("n", "sum")]).combine_chunks()
+                for part in sums.to_batches():
+                    names = pa.array([model]).take(pa.array(np.zeros(len(part), "i8")))
+                    halves = pa.array(np.full(len(part), half, "i4"))
+                    yield rows(len(part), model=names, half=halves, gram=part.column("gram"), n=part.column("n_sum"))
+            found.clear()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folding = _folding()
-        sums: dict[str, np.ndarray] = {}
-        flush = lambda: [
-            pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), pa.array(at), pa.array(cells[at])], schema=schema)
-            for lang, cells in sums.items()
-            for at in [np.flatnonzero(cells)]
-        ]
         for part in text_slices(batches):
-            langs, texts = part.column("lang").to_pylist(), part.column("text").to_pylist()
-            for lang in set(langs):
-                own = [t for code, t in zip(langs, texts) if code == lang and t]
-                if own:
-                    if lang not in sums and len(sums) == 8:
-                        yield from flush()
-                        sums.clear()
-                    cells = sums.setdefault(lang, np.zeros(SYMBOLS**ORDER, "i8"))
-                    cells += np.bincount(_grams(own, folding)[0], minlength=len(cells))
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(part)
+            yield rows(1, docs=pa.array([sink.getvalue().to_pybytes()], pa.binary()))
+            texts = part.column("text").to_pylist()
+            for model, half, at in _by_model(part, common):
+                counts = pa.array(_grams([texts[i] for i in at])[0]).value_counts()
+                found.setdefault((model, half), []).append(pa.table({"gram": counts.field(0), "n": counts.field(1)}))
+            size += sum(map(len, texts))
+            if size >= BLOCK_BYTES:
+                yield from flush()
+                block, size = block + 1, 0
         yield from flush()
 
-    counted = trusted.select("lang", "text").mapInArrow(count, "lang string, gram bigint, n bigint")
-    return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(gather, "block bigint, docs binary, model string, half int, gram bigint, n bigint")
 
 
-def _level(counts: DataFrame) -> DataFrame:
-    """Discounted share of each n-gram in its context, and the context's weight for shorter ones.
+def _level(counts: DataFrame, shorter: DataFrame | None) -> DataFrame:
+    """(model, half, gram, p): probability of each n-gram's last character after the others.
 
-    The three discounts of each language come from how many n-grams were seen once to
-    four times.
+    The discounted share of the n-gram in its context is mixed with the probability
+    after the context without its first character. The three discounts of each model
+    come from how many n-grams were seen once to four times. An n-gram with n = 0
+    was asked for and never seen. Models without any text have no rows.
     """
     seen = [F.count_if(F.col("n") == k).cast("double").alias(f"n{k}") for k in (1, 2, 3, 4)]
-    discounts = counts.groupBy("lang").agg(*seen)
+    discounts = counts.groupBy("model", "half").agg(*seen, F.count_if(F.col("n") > 0).alias("kinds")).where("kinds > 0")
     y = F.col("n1") / F.greatest(F.col("n1") + 2 * F.col("n2"), F.lit(1.0))
     d = {k: F.col(f"n{k}") for k in (1, 2, 3, 4)}
     amount = lambda k: F.greatest(
         F.lit(0.1), F.least(F.lit(k - 0.1), k - (k + 1) * y * d[k + 1] / F.greatest(d[k], F.lit(1.0)))
     )
-    discounts = discounts.select(F.col("lang").alias("_lang"), *[amount(k).alias(f"d{k}") for k in (1, 2, 3)])
-    rows = counts.withColumn("context", F.floor(F.col("gram") / SYMBOLS)).join(
-        F.broadcast(discounts), F.col("lang") == F.col("_lang")
-    )
-    rows = rows.withColumn("less", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3")))
-    contexts = rows.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.sum("less").alias("freed"))
-    return rows.join(contexts, ["lang", "context"]).select(
-        "lang", "gram", ((F.col("n") - F.col("less")) / F.col("total")).alias("share"), (F.col("freed") / F.col("total")).alias("rest")
+    discounts = discounts.select("model", "half", "kinds", *[amount(k).alias(f"d{k}") for k in (1, 2, 3)])
+    less = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
+    rows = counts.join(discounts, ["model", "half"]).withColumn("less", less)
+    rows = rows.withColumn("context", F.shiftrightunsigned("gram", BITS))
+    contexts = rows.groupBy("model", "half", "context").agg(F.sum("n").alias("total"), F.sum("less").alias("freed"))
+    rows = rows.join(contexts, ["model", "half", "context"])
+    share = F.when(F.col("total") > 0, (F.col("n") - F.col("less")) / F.col("total")).otherwise(0.0)
+    rest = F.when(F.col("total") > 0, F.col("freed") / F.col("total")).otherwise(1.0)
+    if shorter is None:  # every character seen, and one place for all others
+        return rows.select("model", "half", "gram", (share + rest / (F.col("kinds") + 1)).alias("p"))
+    return rows.join(shorter.withColumnsRenamed({"gram": "end", "p": "q"}), ["model", "half", "end"]).select(
+        "model", "half", "gram", (share + rest * F.col("q")).alias("p")
     )
 
 
-def train(trusted: DataFrame) -> dict[str, np.ndarray]:
-    """Log-probability of the last character of every 4-gram, by language.
+def _probabilities(grams: DataFrame) -> DataFrame:
+    """(model, half, gram, p) for all `grams` (model, half, gram, n) that a model with text is asked for.
 
-    `trusted` has the columns lang and text. No text gives no model.
+    The texts of one half train the model that scores the other half, and the model of both.
     """
-    known = trusted.where("lang IS NOT NULL").groupBy("lang").agg(F.sum(F.length("text")).alias("size"))
-    largest = [r["lang"] for r in known.orderBy(F.desc("size"), "lang").limit(LANGUAGES).collect()]
-    counts = stored(count_grams(trusted.withColumn("lang", F.coalesce("lang", F.lit(COMMON)))), "ngram-counts")
-    common = counts.groupBy("gram").agg(F.sum("n").alias("n")).select(F.lit(COMMON).alias("lang"), "gram", "n")
-    counts = counts.where(F.col("lang").isin(largest)).unionByName(common)
-    models: dict[str, np.ndarray] = {}
-    levels = {ORDER: counts}
+    uses = F.expr(
+        f"IF(half = {BOTH}, array(struct(half, 0L AS n)), array(struct(half, 0L AS n), struct(1 - half AS half, n), struct({BOTH} AS half, n)))"
+    )
+    sums = grams.groupBy("model", "half", "gram").agg(F.sum("n").alias("n"))
+    used = sums.select("model", "gram", F.explode(uses).alias("use")).select("model", "use.half", "gram", "use.n")
+    ending = lambda order: F.col("gram").bitwiseAND(F.lit((1 << BITS * order) - 1)).alias("end")
+    counts = used.groupBy("model", "half", "gram").agg(F.sum("n").alias("n"))
+    levels = [stored(counts.select("*", ending(ORDER - 1)), "ngram-counts")]
     for order in range(ORDER - 1, 0, -1):  # in how many different contexts each shorter n-gram occurs
-        longer = levels[order + 1]
-        levels[order] = longer.groupBy("lang", (F.col("gram") % SYMBOLS**order).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-    for order in range(1, ORDER + 1):
-        found = _level(levels[order]).toArrow()
-        langs = np.array(found.column("lang").to_pylist(), object)
-        gram, share, rest = (found.column(c).to_numpy() for c in ("gram", "share", "rest"))
-        for lang in set(langs):
-            own = langs == lang
-            shorter = models.get(lang, np.full(1, 1 / SYMBOLS))
-            at = gram[own].astype("i8")
-            weight = np.ones(SYMBOLS ** (order - 1))
-            weight[at // SYMBOLS] = rest[own]
-            table = np.repeat(weight, SYMBOLS) * np.resize(shorter, SYMBOLS**order)
-            table[at] += share[own]
-            models[lang] = np.log(table).astype("f4") if order == ORDER else table
-    return models
-
-
-def with_perplexity(docs: DataFrame, models: dict[str, np.ndarray], lang_column: str = "lang", text_column: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """(doc_id, lang, log_perplexity, judged) per document, over its whole text; NULL without text or model.
-
-    `judged` is the log-perplexity less the allowance for short texts.
+        shorter = levels[-1].groupBy("model", "half", F.col("end").alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"))
+        levels.append(stored(shorter.select("*", ending(order - 1)), "ngram-counts"))
+    found = None
+    for counts in reversed(levels):
+        found = stored(_level(counts, found), "ngram-probabilities")
+    return found
+
+
+def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Log-perplexity of every document of `docs` (doc_id, lang, text) over its whole text.
+
+    `trusted` has the distinct ids of trusted documents. Returns (doc_id, lang, model, half, size,
+    log_perplexity, judged), where `judged` is less by the allowance for short texts. Both
+    are NULL without text or model. If a document has no language, trusted texts
+    have a second row for the model of all languages.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(models)
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(lang_column).alias("lang"), F.col(text_column).alias("text"))
-    schema = T.StructType([*rows.schema.fields[:2], T.StructField("log_perplexity", T.DoubleType()), T.StructField("judged", T.DoubleType())])
+    common = not docs.where("coalesce(lang, '') = ''").isEmpty()
+    half = F.when(F.col("trusted"), F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")).otherwise(BOTH).alias("half")
+    known = with_membership(docs.select("doc_id", "lang", "text"), "doc_id", trusted, "trusted")
+    blocks = stored(_blocks(known.select("doc_id", "lang", "text", half), common), "text-blocks")
+    grams = blocks.where("gram IS NOT NULL").select("block", "model", "half", "gram", "n")
+    answers = grams.drop("n").join(_probabilities(grams), ["model", "half", "gram"])
+    answers = answers.select("block", "model", "half", "gram", F.log("p").alias("log_p"))
+    schema = T.StructType(
+        [*docs.select("doc_id", "lang").schema.fields, T.StructField("model", T.StringType()), T.StructField("half", T.IntegerType())]
+        + [T.StructField("size", T.LongType()), T.StructField("log_perplexity", T.DoubleType()), T.StructField("judged", T.DoubleType())]
+    )
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folding, tables = _folding(), sent.value
-        for part in text_slices(batches):
-            texts, langs = part.column("text").to_pylist(), part.column("lang").to_pylist()
-            scores, judged = np.full((2, len(texts)), np.nan)
-            own = np.array([lang if lang in tables else COMMON for lang in langs], object)
-            for lang in set(own) if tables else ():
-                at = np.flatnonzero((own == lang) & np.array([bool(t) for t in texts]))
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        names = answers.column("model").combine_chunks().dictionary_encode()
+        names = names.combine_chunks() if isinstance(names, pa.ChunkedArray) else names
+        known, halves = names.dictionary.to_pylist(), answers.column("half").to_numpy()
+        gram, log_p, own = answers.column("gram").to_numpy(), answers.column("log_p").to_numpy(), names.indices.to_numpy()
+        tables = {}
+        for k, model in enumerate(known):
+            for half in range(BOTH + 1):
+                at = np.flatnonzero((own == k) & (halves == half))
+                at = at[np.argsort(gram[at])]
                 if len(at):
-                    codes, ends = _grams([texts[i] for i in at], folding)
-                    sums = np.r_[0, np.cumsum(tables[lang][codes], dtype="f8")[ends - 1]]
-                    sizes = np.diff(np.r_[0, ends])
-                    scores[at] = -np.diff(sums) / sizes
-                    judged[at] = scores[at] - SCATTER / np.sqrt(sizes)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("lang"), *(pa.array(s, mask=np.isnan(s)) for s in (scores, judged))],
-                names=schema.names,
-            )
-
-    return rows.mapInArrow(score, schema)
+                    tables[model, half] = gram[at], log_p[at]
+        found = []
+        for docs in texts.column("docs"):
+            part = pa.ipc.open_stream(docs.as_buffer()).read_all()
+            written = part.column("text").to_pylist()
+            for model, half, at in _by_model(part, common):
+                codes, ends = _grams([written[i] for i in at])
+                sizes = np.diff(np.r_[0, ends])
+                scores = np.full(len(at), np.nan)
+                if (model, half) in tables and len(codes):
+                    asked = pa.array(codes).dictionary_encode()
+                    keys, values = tables[model, half]
+                    each = values[np.searchsorted(keys, asked.dictionary.to_numpy())][asked.indices.to_numpy()]
+                    sums = np.diff(np.r_[0, np.cumsum(each)][np.r_[0, ends]])
+                    scores[sizes > 0] = -sums[sizes > 0] / sizes[sizes > 0]
+                judged = scores - SCATTER / np.sqrt(np.maximum(sizes, 1))
+                rows = part.select(["doc_id", "lang"]).take(pa.array(at))
+                columns = [pa.array([model] * len(at)), pa.array(np.full(len(at), half, "i4")), pa.array(sizes)]
+                columns += [pa.array(s, mask=np.isnan(s)) for s in (scores, judged)]
+                found.append(pa.table([*rows.columns, *columns], names=schema.names))
+        return pa.concat_tables(found)
+
+    texts = blocks.where("docs IS NOT NULL").select(F.col("block").alias("text_block"), "docs")
+    return texts.groupBy("text_block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: doc_id, lang, log_perplexity, threshold, kept.
 
-    `labels` (doc_id, quality) marks trusted documents with quality 1. A
-    language without trusted text takes the threshold of all trusted texts. A
-    document without text is rejected; without any trusted text all others are kept.
+    `labels` (doc_id, quality) marks trusted documents with quality 1. A document
+    without a language is judged by the model of all trusted text, with the limit of the language that
+    this model finds hardest. A document without text is rejected; one whose
+    language has no trusted text to judge it by is kept.
     """
-    good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
-    trusted = members(docs, "doc_id", good).select("lang", F.coalesce("text", F.lit("")).alias("text"))
-    models = train(trusted)
-    scores = stored(with_perplexity(docs, models), "perplexity")
-    sample = scores.join(good, scores["doc_id"] == good["_good"], "left_semi").where("log_perplexity IS NOT NULL")
-    limit = (F.percentile_approx("judged", QUANTILE, 10_000) + MARGIN).alias("own")
-    own = sample.where(F.col("lang").isin([lang for lang in models if lang != COMMON])).groupBy(F.col("lang").alias("_lang")).agg(limit)
-    common = sample.agg(limit).first()["own"]
-    threshold = F.coalesce("own", F.lit(common).cast("double"), F.lit(float("inf")))
-    kept = F.coalesce(F.col("judged") <= F.col("threshold"), F.lit(False))
+    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    scores = stored(perplexities(docs, good), "perplexity")
+    limit = F.percentile_approx("judged", QUANTILE, 10_000) + MARGIN
+    limits = scores.where(F.col("half") != BOTH).groupBy("model", "lang").agg(limit.alias("limit"))
+    limits = limits.groupBy("model").agg(F.max("limit").alias("limit"))
+    threshold = F.coalesce("limit", F.lit(float("inf")))
+    kept = (F.col("size") > 0) & F.coalesce(F.col("judged") <= F.col("threshold"), F.lit(True))
     return (
-        scores.join(F.broadcast(own), F.col("lang") == F.col("_lang"), "left")
+        scores.where(F.col("model") == F.coalesce("lang", F.lit(COMMON)))
+        .join(F.broadcast(limits), "model", "left")
         .withColumn("threshold", threshold)
         .select("doc_id", "lang", "log_perplexity", "threshold", kept.alias("kept"))
     )
-
