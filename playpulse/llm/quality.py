@@ -28,7 +28,7 @@ from playpulse.llm.membership import with_membership
 from playpulse.llm.storage import stored
 
 ORDER = 4
-#: Bits of a character in the code of an n-gram.
+#: Bits of a character in the code of an n-gram. Rare characters beyond them count as two, as in UTF-16.
 BITS = 16
 #: Text whose n-grams are asked for together.
 BLOCK_BYTES = 16 << 20
@@ -41,22 +41,6 @@ COMMON = ""
 #: The halves of trusted text are 0 and 1; all other documents are scored by the model of both.
 BOTH = 2
 
-_GROUPS = {
-    27: "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ", 28: "0123456789", 29: ".", 30: ",", 31: ";:?!'\"()-",
-    33: "é", 34: "èêë", 35: "àáâãäåæ", 36: "òóôõöø", 37: "ìíîï", 38: "ùúûü",
-}
-
-
-def _folding() -> np.ndarray:
-    """The class of each code point up to 0x250; the last entry serves all later ones."""
-    table = np.full(0x251, 39, "i8")
-    table[:0x80] = 32
-    table[[9, 10, 11, 12, 13, 32, 0xA0]] = 0
-    table[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    for symbol, members in _GROUPS.items():
-        table[[ord(c) for c in members]] = symbol
-    return table
-
 
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """4-gram codes of all texts in a row, and where each text's codes end.
@@ -64,7 +48,7 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     Every text is preceded by white space, so it has one 4-gram for each character.
     """
     encoded = [("   " + text).encode("utf-16-le", "surrogatepass") for text in texts]
-    units = _folding()[np.minimum(np.frombuffer(b"".join(encoded), "<u2"), 0x250)]
+    units = np.frombuffer(b"".join(encoded), "<u2").astype("i8")
     codes = units[:-3] << 3 * BITS | units[1:-2] << 2 * BITS | units[2:-1] << BITS | units[3:]
     sizes = np.array([len(e) // 2 - 3 for e in encoded], "i8")
     ends = np.cumsum(sizes)
