@@ -4,7 +4,8 @@ In each pass every vector gets the signs of random projections as a string of
 bits. Vectors with a small angle between them agree on most bits, so they tend to
 stand close together in lexicographic order, and each vector is compared with a
 bounded window of its neighbours. The verified pairs of all passes together
-connect the groups. Within each group all links are then counted in blocks,
+connect the groups. Large or crowded tables need more passes, so rounds of new passes follow until
+several in a row join no groups. Within each group all links are then counted in blocks,
 so a group that is larger than the window has none missing.
 
 Equal vectors are one vector in the search and count with their number.
@@ -25,7 +26,10 @@ from playpulse.llm.components import components
 from playpulse.llm.storage import stored
 
 COSINE = 0.95
-PASSES, BITS, WINDOW = 16, 63, 48
+#: Passes in a round, bits of each, and neighbours compared.
+PASSES, BITS, WINDOW = 8, 63, 48
+#: The search ends after so many rounds in a row that join no groups.
+QUIET_ROUNDS = 2
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -52,8 +56,8 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(scale, "id bigint, unit binary")
 
 
-def _pass_keys(units: DataFrame) -> DataFrame:
-    """Each vector once for each pass, with the bits of the pass as a number: (pass, bits, id, unit)."""
+def _pass_keys(units: DataFrame, number: int) -> DataFrame:
+    """Each vector once for each pass of a round, with the bits of the pass as a number: (pass, bits, id, unit)."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
@@ -63,7 +67,7 @@ def _pass_keys(units: DataFrame) -> DataFrame:
             for width in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == width))
                 if width not in planes:
-                    planes[width] = np.random.default_rng(int(width)).standard_normal((int(width), PASSES * BITS))
+                    planes[width] = np.random.default_rng([int(width), number]).standard_normal((int(width), PASSES * BITS))
                 signs = (_matrix(part.column("unit")) @ planes[width] > 0).reshape(len(part), PASSES, BITS)
                 keys = signs @ weights
                 for turn in range(PASSES):
@@ -124,6 +128,25 @@ def _window_links(keys: DataFrame, cosine: float) -> DataFrame:
     return found.where("border IS NULL").select("a", "b").unionByName(borders.applyInArrow(join_border, "a bigint, b bigint"))
 
 
+def _groups(units: DataFrame, cosine: float) -> DataFrame:
+    """(id, component) of all linked vectors of `units` (id, unit)."""
+    groups = units.select("id", F.col("id").alias("component")).where("false")
+    number = quiet = 0
+    while quiet < QUIET_ROUNDS:
+        links = _window_links(_pass_keys(units, number), cosine).distinct()
+        for end in ("a", "b"):  # from vectors to the groups they are in already
+            known = groups.select(F.col("id").alias(end), F.col("component").alias("_known"))
+            links = links.join(known, end, "left").withColumn(end, F.coalesce("_known", end)).drop("_known")
+        joins = stored(links.select("a", "b").where("a != b").distinct(), "vector-links")
+        number += 1
+        if joins.isEmpty():
+            quiet += 1
+        else:
+            quiet = 0
+            groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(joins))
+    return groups
+
+
 def _count_links(members: DataFrame, cosine: float) -> DataFrame:
     """(id, linked): how many vectors of its component each one is linked to, copies counted."""
 
@@ -158,8 +181,7 @@ def similar_vectors(
         units.where("unit IS NOT NULL").groupBy("unit").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")),
         "distinct-vectors",
     )
-    links = stored(_window_links(_pass_keys(distinct.select("id", "unit")), cosine).distinct(), "vector-links")
-    groups = components(links)
+    groups = _groups(distinct.select("id", "unit"), cosine)
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     members = stored(groups.join(sizes, "component").join(distinct, "id"), "grouped-vectors")
     counted = stored(_count_links(members, cosine).join(groups, "id"), "link-counts")
