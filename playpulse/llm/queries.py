@@ -15,9 +15,11 @@ from playpulse.llm import (
     exact_dedup,
     near_dedup,
     packing,
+    phrase_mining,
     quality,
     repeated_passages,
     secret_scan,
+    shared_windows,
     url_filter,
     vector_dedup,
     warc,
@@ -91,3 +93,13 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
 def similar_vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and group of every embedding by cosine."""
     return vector_dedup.similar_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words that hold together best, for each language."""
+    return phrase_mining.collocations(_table(spark, source_dir, "documents"), longest=3, least=10, top=2000)
+
+
+def documents_without_shared_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document lie in windows of 35 words that occur elsewhere, and a digest of the rest."""
+    return shared_windows.without_shared_windows(_table(spark, source_dir, "documents"), window=35)
