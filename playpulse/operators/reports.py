@@ -281,3 +281,17 @@ def view_row_counts(views: dict[str, DataFrame]) -> DataFrame:
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def control_totals(outputs: dict[str, DataFrame]) -> DataFrame:
+    """Rows, first and last date and total revenue of each published output, for comparison with each other."""
+    found = None
+    for name, df in outputs.items():
+        row = df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("metric_date").alias("first_date"),
+            F.max("metric_date").alias("last_date"),
+            F.sum("daily_revenue").cast("decimal(38,2)").alias("total_revenue"),
+        ).select(F.lit(name).alias("output_name"), "*")
+        found = row if found is None else found.unionByName(row)
+    return found

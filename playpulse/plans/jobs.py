@@ -18,7 +18,10 @@ from playpulse.operators import audits as A
 from playpulse.operators import cohorts as K
 from playpulse.operators import metrics as M
 from playpulse.operators import panel as P
+from playpulse.operators import players as L
 from playpulse.operators import reports as R
+from playpulse.operators import return_scores as N
+from playpulse.operators import revenue as V
 from playpulse.params import ReportRange
 from playpulse.plans import daily as D
 from playpulse.sources import sinks as W
@@ -227,9 +230,59 @@ def cohort_horizon_curve(spark, source_dir, start=None, end=None) -> DataFrame:
     return K.cohort_horizon_curve(cohort_rollup(spark, source_dir, start, end))
 
 
+def cohort_revenue_by_month(spark, source_dir, start=None, end=None) -> DataFrame:
+    return V.cohort_revenue_by_month(cohort_rollup(spark, source_dir, start, end))
+
+
+def cohort_revenue_forecast(spark, source_dir, start=None, end=None) -> DataFrame:
+    prep = prepared(spark, source_dir, start, end)
+    return V.cohort_revenue_forecast(prep.milestones, prep.candidate_payments, prep.session_days, prep.rng)
+
+
+def revenue_reconciliation(spark, source_dir, start=None, end=None) -> DataFrame:
+    return V.revenue_reconciliation(prepared(spark, source_dir, start, end).priced)
+
+
+# --- players ----------------------------------------------------------------------
+
+
+def daily_playtime(spark, source_dir, start=None, end=None, rejected_root: str | None = None) -> DataFrame:
+    """Playtime per day and platform; sessions without one are stored at `rejected_root`, each with its reason.
+
+    By default that table lies under the shared folder. Read it with `sinks.read_table`.
+    """
+    prep = prepared(spark, source_dir, start, end)
+    root = rejected_root or _table_root(spark, source_dir, "unusable_sessions")
+    W.replace_table(L.unusable_sessions(prep.sources.sessions), root)
+    return L.daily_playtime(prep.sources.sessions, prep.eligible, prep.rng)
+
+
+def cohort_play_retention(spark, source_dir, start=None, end=None) -> DataFrame:
+    prep = prepared(spark, source_dir, start, end)
+    return L.cohort_play_retention(prep.session_days, prep.milestones, prep.rng)
+
+
+def monthly_player_movement(spark, source_dir, start=None, end=None) -> DataFrame:
+    return L.monthly_player_movement(account_period_flags(spark, source_dir, start, end))
+
+
+def new_player_return_scores(spark, source_dir, start=None, end=None) -> DataFrame:
+    """Return scores of recent new players. The first weeks are stored once, for training and scoring."""
+    prep = prepared(spark, source_dir, start, end)
+    root = _table_root(spark, source_dir, "first_weeks")
+    W.replace_table(N.first_weeks(prep.sources.sessions, prep.milestones, prep.rng), root)
+    latest = prep.session_days.agg({"metric_date": "max"}).first()[0]
+    return N.new_player_return_scores(W.read_table(spark, root), latest)
+
+
 # --- the daily table and its reports ------------------------------------------------
 
 
+def _table_root(spark: SparkSession, source_dir: str, table: str) -> str:
+    """Where the stored `table` of a source lies, under the shared folder named by `spark.checkpoint.dir`."""
+    return f"{W.shared_folder(spark)}/playpulse/{table}/{hashlib.sha256(source_dir.encode()).hexdigest()[:16]}"
+
+
 def daily_kpis(spark, source_dir, start=None, end=None) -> DataFrame:
     """The daily KPI table, also published as the temporary view `df_daily`."""
     return W.publish_view(D.daily_kpis(prepared(spark, source_dir, start, end)), "df_daily")
@@ -293,13 +346,34 @@ def daily_kpis_table(spark, source_dir, start=None, end=None, table_root: str |
     by `spark.checkpoint.dir`. Each run stores a complete new version and
     commits it last, so readers never see a mix of two runs.
     """
-    if table_root is None:
-        key = hashlib.sha256(source_dir.encode()).hexdigest()[:16]
-        table_root = f"{W.shared_folder(spark)}/playpulse/daily_kpis_table/{key}"
+    table_root = table_root or _table_root(spark, source_dir, "daily_kpis_table")
     W.replace_table(D.daily_kpis(prepared(spark, source_dir, start, end)), table_root)
     return W.read_table(spark, table_root)
 
 
+def monthly_kpis_table(spark, source_dir, start=None, end=None, table_root: str | None = None) -> DataFrame:
+    """Replace the stored monthly KPI table with this run's monthly rollup and read it back, as `daily_kpis_table` does."""
+    table_root = table_root or _table_root(spark, source_dir, "monthly_kpis_table")
+    W.replace_table(monthly_rollup(spark, source_dir, start, end), table_root)
+    return W.read_table(spark, table_root)
+
+
+def publish_kpis(spark, source_dir, start=None, end=None, path: str | None = None) -> DataFrame:
+    """Publish one run: cached views `df_daily` and `summary_kpis`, and the summary as the CSV file at `path`.
+
+    A later run to the same path takes the earlier export's place. Returns the control totals of the three
+    outputs, each measured on what was published. By default the file lies under the shared folder.
+    """
+    path = path or _table_root(spark, source_dir, "published_kpis") + ".csv"
+    daily = W.publish_view(D.daily_kpis(prepared(spark, source_dir, start, end)), "df_daily", cache=True)
+    summary = W.publish_view(R.kpi_summary(daily), "summary_kpis", cache=True)
+    W.replace_csv(summary, path)
+    exported = spark.read.schema(summary.schema).csv(path, header=True, nullValue="NA")
+    return R.control_totals(
+        {"df_daily": spark.table("df_daily"), "summary_kpis": spark.table("summary_kpis"), "summary_csv": exported}
+    )
+
+
 def kpi_summary_csv(spark, source_dir, start=None, end=None, path: str | None = None) -> DataFrame:
     """Export the KPI summary as CSV (header, NA for NULL, date order) and read the file back.
 

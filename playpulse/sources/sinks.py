@@ -1,4 +1,4 @@
-"""Sinks: temporary views, the CSV export and a stored table replaced as a whole."""
+"""Sinks: temporary views, CSV exports and a stored table replaced as a whole."""
 
 from __future__ import annotations
 
@@ -55,6 +55,29 @@ def export_csv(df: DataFrame, path: str, order_by: str = "metric_date") -> None:
     df.orderBy(order_by).write.csv(path, header=True, nullValue="NA")
 
 
+def replace_csv(df: DataFrame, path: str, order_by: str = "metric_date") -> None:
+    """Write all columns as the one CSV file at `path`, taking the place of an earlier export.
+
+    Header, NA for NULL, rows in `order_by` order. Meant for reports of one row per date, which one task can write.
+    The file is written beside `path` and then renamed over it, so readers find the earlier export or this one, and a run
+    that stops part way changes nothing. A folder at `path` is an error and stays as it is.
+    """
+    spark = df.sparkSession
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    scratch = hadoop.Path(f"{path}.{uuid.uuid4().hex}")
+    files = scratch.getFileSystem(conf)
+    try:
+        df.repartition(1).sortWithinPartitions(order_by).write.csv(scratch.toString(), header=True, nullValue="NA")
+        (written,) = files.globStatus(hadoop.Path(scratch, "part-*"))
+        rename = getattr(hadoop, "Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        target = files.makeQualified(hadoop.Path(path))
+        hadoop.FileContext.getFileContext(target.toUri(), conf).rename(written.getPath(), target, options)
+    finally:
+        files.delete(scratch, True)
+
+
 def replace_table(df: DataFrame, root: str) -> str:
     """Store `df` as the new content of the table at `root`, replacing the old one as a whole.
 
