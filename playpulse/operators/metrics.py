@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.functions.counting import count_accounts, ratio
+from playpulse.functions.counting import account_sketch, count_accounts, ratio, sketched_count
 from playpulse.functions.dates import date_in_range, month_start, week_start
 from playpulse.operators import panel as P
 from playpulse.params import ReportRange
@@ -29,9 +29,9 @@ def new_users_by_date(milestones: DataFrame, rng: ReportRange, approx: bool = Fa
     )
 
 
-def new_customer_exprs(approx: bool = False) -> list[Column]:
+def new_customer_exprs() -> list[Column]:
     return [
-        count_accounts(F.col("first_purchase_date") == F.col("metric_date"), approx).alias("new_customers")
+        count_accounts(F.col("first_purchase_date") == F.col("metric_date")).alias("new_customers")
     ]
 
 
@@ -42,11 +42,11 @@ def revenue_exprs() -> list[Column]:
     ]
 
 
-def daily_active_exprs(approx: bool = False) -> list[Column]:
+def daily_active_exprs() -> list[Column]:
     return [
-        count_accounts(F.col("is_active_today"), approx).alias("daily_active_users"),
-        count_accounts(F.col("is_active_customer_today"), approx).alias("daily_active_customers"),
-        count_accounts(F.col("paid_today"), approx).alias("daily_payers"),
+        count_accounts(F.col("is_active_today")).alias("daily_active_users"),
+        count_accounts(F.col("is_active_customer_today")).alias("daily_active_customers"),
+        count_accounts(F.col("paid_today")).alias("daily_payers"),
     ]
 
 
@@ -58,11 +58,11 @@ DAY_RETENTION = (
 )
 
 
-def day_retention_exprs(approx: bool = False) -> list[Column]:
+def day_retention_exprs() -> list[Column]:
     out = []
     for _, today, before, prior, returning in DAY_RETENTION:
-        out.append(count_accounts(F.col(before), approx).alias(prior))
-        out.append(count_accounts(F.col(before) & F.col(today), approx).alias(returning))
+        out.append(count_accounts(F.col(before)).alias(prior))
+        out.append(count_accounts(F.col(before) & F.col(today)).alias(returning))
     return out
 
 
@@ -76,26 +76,26 @@ def period_retention_spec(grain: str) -> tuple:
     )
 
 
-def period_retention_exprs(approx: bool = False, grains: tuple[str, ...] = ("week", "month")) -> list[Column]:
+def period_retention_exprs(grains: tuple[str, ...] = ("week", "month")) -> list[Column]:
     out = []
     for grain in grains:
         for before, so_far, prior, returning in period_retention_spec(grain):
-            out.append(count_accounts(F.col(before), approx).alias(prior))
-            out.append(count_accounts(F.col(before) & F.col(so_far), approx).alias(returning))
+            out.append(count_accounts(F.col(before)).alias(prior))
+            out.append(count_accounts(F.col(before) & F.col(so_far)).alias(returning))
     return out
 
 
-def rolling_regular_exprs(approx: bool = False) -> list[Column]:
+def rolling_regular_exprs() -> list[Column]:
     return [
-        count_accounts(F.col("is_d7_regular"), approx).alias("d7_regulars"),
-        count_accounts(F.col("is_d30_regular"), approx).alias("d30_regulars"),
+        count_accounts(F.col("is_d7_regular")).alias("d7_regulars"),
+        count_accounts(F.col("is_d30_regular")).alias("d30_regulars"),
     ]
 
 
-def period_regular_exprs(approx: bool = False) -> list[Column]:
+def period_regular_exprs() -> list[Column]:
     return [
-        count_accounts(F.col("is_weekly_regular"), approx).alias("weekly_regulars"),
-        count_accounts(F.col("is_monthly_regular"), approx).alias("monthly_regulars"),
+        count_accounts(F.col("is_weekly_regular")).alias("weekly_regulars"),
+        count_accounts(F.col("is_monthly_regular")).alias("monthly_regulars"),
     ]
 
 
@@ -111,9 +111,9 @@ PERIOD_INCREMENTS = (
 )
 
 
-def period_increment_exprs(approx: bool = False) -> list[Column]:
+def period_increment_exprs() -> list[Column]:
     return [
-        count_accounts(F.col(first) == F.col("metric_date"), approx).alias(incr)
+        count_accounts(F.col(first) == F.col("metric_date")).alias(incr)
         for incr, first, _, _ in PERIOD_INCREMENTS
     ]
 
@@ -141,6 +141,38 @@ def with_period_to_date_totals(per_date: DataFrame) -> DataFrame:
 PERIOD_TO_DATE_COLUMNS = [total for _, _, total, _ in PERIOD_INCREMENTS]
 
 
+# Per population: the flag that puts an account in it, its daily count, and its week- and month-to-date counts.
+SKETCHED_ACTIVES = {
+    "users": ("is_active_today", "daily_active_users", "weekly_active_users", "monthly_active_users"),
+    "customers": ("is_active_customer_today", "daily_active_customers", "weekly_active_customers", "monthly_active_customers"),
+    "payers": ("paid_today", "daily_payers", "weekly_payers", "monthly_payers"),
+}
+
+
+def active_sketch_exprs() -> list[Column]:
+    """One sketch of the accounts of each population, from which the actives of any span of dates can be estimated."""
+    return [account_sketch(F.col(flag)).alias(f"{name}_sketch") for name, (flag, *_) in SKETCHED_ACTIVES.items()]
+
+
+def with_estimated_actives(per_date: DataFrame, to_date: bool = True) -> DataFrame:
+    """Daily and, with `to_date`, week- and month-to-date actives from the sketches of each date.
+
+    Uniting a period's sketches takes the place of finding every account's first day in the period. The counts so far never
+    fall within a period, so neither do the estimates.
+    """
+    days, sofar = {}, {}
+    dated = per_date.withColumns({"week_start": week_start("metric_date"), "month_start": month_start("metric_date")})
+    for name, (_, daily, *totals) in SKETCHED_ACTIVES.items():
+        sketch = f"{name}_sketch"
+        days[daily] = sketched_count(F.col(sketch))
+        for total, grain in zip(totals if to_date else (), ("week", "month")):
+            period = Window.partitionBy(f"{grain}_start").orderBy("metric_date")
+            period = period.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            days[total] = sketched_count(F.hll_union_agg(sketch).over(period))
+            sofar[total] = F.max(total).over(period)
+    return dated.withColumns(days).withColumns(sofar).drop(*[f"{name}_sketch" for name in SKETCHED_ACTIVES])
+
+
 # ---------------------------------------------------------------------------
 # Per-date queries, each computing only its own columns.
 # ---------------------------------------------------------------------------
@@ -155,7 +187,10 @@ def daily_revenue(panel: DataFrame) -> DataFrame:
 
 
 def daily_actives(panel: DataFrame, approx: bool = False) -> DataFrame:
-    return by_date(panel, daily_active_exprs(approx))
+    if approx:
+        daily = [daily for _, daily, *_ in SKETCHED_ACTIVES.values()]
+        return with_estimated_actives(by_date(panel, active_sketch_exprs()), to_date=False).select("metric_date", *daily)
+    return by_date(panel, daily_active_exprs())
 
 
 def period_first_counts(panel: DataFrame) -> DataFrame:
@@ -170,8 +205,10 @@ def period_first_counts(panel: DataFrame) -> DataFrame:
 
 
 def period_to_date_actives(panel: DataFrame, approx: bool = False) -> DataFrame:
+    if approx:
+        return with_estimated_actives(by_date(panel, active_sketch_exprs())).select("metric_date", *PERIOD_TO_DATE_COLUMNS)
     wide = P.with_first_day_in_period(panel)
-    counts = by_date(wide, period_increment_exprs(approx))
+    counts = by_date(wide, period_increment_exprs())
     return with_period_to_date_totals(counts).select("metric_date", *PERIOD_TO_DATE_COLUMNS)
 
 

@@ -129,26 +129,26 @@ def prepare(sources: Sources | LazySources, rng: ReportRange | None = None) -> P
 
 def per_date_exprs(approx: bool) -> list:
     return [
-        *M.new_customer_exprs(approx),
+        *M.new_customer_exprs(),
         *M.revenue_exprs(),
-        *M.daily_active_exprs(approx),
-        *M.day_retention_exprs(approx),
-        *M.period_retention_exprs(approx),
-        *M.rolling_regular_exprs(approx),
-        *M.period_regular_exprs(approx),
-        *M.period_increment_exprs(approx),
+        *M.day_retention_exprs(),
+        *M.period_retention_exprs(),
+        *M.rolling_regular_exprs(),
+        *M.period_regular_exprs(),
+        *(M.active_sketch_exprs() if approx else [*M.daily_active_exprs(), *M.period_increment_exprs()]),
     ]
 
 
 def daily_kpis(prep: Prepared, approx: bool = False) -> DataFrame:
     """The 47-column daily KPI table, one row per reporting date, ordered by date.
 
-    With `approx=True` account counts are HyperLogLog++ estimates and the
-    week- and month-to-date actives are running sums of estimated daily
-    increments; revenue, transactions and cohort conversion stay exact.
+    With `approx=True` new users, cohort sizes and the daily, weekly and monthly actives
+    are estimated from one sketch per date and population. The other counts already have one row per account and
+    date, where counting rows costs less than a sketch; they, revenue and conversion stay exact.
     """
     wide = P.enrich_panel(prep.panel)
-    per_date = M.with_period_to_date_totals(M.by_date(wide, per_date_exprs(approx)))
+    per_date = M.by_date(wide, per_date_exprs(approx))
+    per_date = M.with_estimated_actives(per_date) if approx else M.with_period_to_date_totals(per_date)
     # New users per first-play date are also the cohort sizes: count them once.
     new_users = M.new_users_by_date(prep.milestones, prep.rng, approx)
     sizes = new_users.select(F.col("metric_date").alias("cohort_date"), F.col("new_users").alias("cohort_size"))

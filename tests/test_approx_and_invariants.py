@@ -124,3 +124,30 @@ def test_monthly_rollup_is_the_last_running_value(spark):
     )
     for r in last:
         assert monthly[r["month_start"]]["monthly_active_users"] == r["mau"]
+
+
+SINGLE_ESTIMATES = {
+    jobs.approx_new_users: jobs.new_users_by_date,
+    jobs.approx_daily_actives: jobs.daily_actives,
+    jobs.approx_period_to_date_actives: jobs.period_to_date_actives,
+    jobs.approx_cohort_rollup: jobs.cohort_rollup,
+}
+
+
+@pytest.mark.parametrize("estimate", SINGLE_ESTIMATES, ids=lambda job: job.__name__)
+def test_single_estimates_within_tolerance(spark, estimate):
+    source = data_dir("sf0.1")
+    exact = {row[0]: row for row in SINGLE_ESTIMATES[estimate](spark, source).collect()}
+    found = {row[0]: row for row in estimate(spark, source).collect()}
+    assert sorted(found) == sorted(exact)
+    for day, row in found.items():
+        for name, value in row.asDict().items():
+            assert value == exact[day][name] or _within(value, exact[day][name]), (day, name)
+
+
+def test_period_to_date_estimates_never_fall(spark):
+    rows = jobs.approx_period_to_date_actives(spark, data_dir("sf0.1")).orderBy("metric_date").collect()
+    for before, row in zip(rows, rows[1:]):
+        if before.metric_date.month == row.metric_date.month:
+            assert before.monthly_active_users <= row.monthly_active_users
+            assert before.monthly_payers <= row.monthly_payers
