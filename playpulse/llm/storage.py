@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import functools
 import uuid
-from collections.abc import Callable
+import weakref
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +53,39 @@ def stage_scratch(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+#: Settings while a table is written. Spark removes the shuffle files of a query as soon as it has ended, and hands
+#: texts to Python workers in small batches, of which each task holds several copies.
+_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
+#: Folders of the tables written here, for as long as their DataFrames are in use.
+_table_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def stored(df: DataFrame, label: str, done: Iterable[DataFrame] = ()) -> DataFrame:
     """Write `df` once to the shared folder and read it back.
 
     This cuts the lineage, so a lost executor costs only its running tasks,
-    and it lets adaptive execution split a hot key in the joins that follow.
+    and it lets adaptive execution split a hot key in the joins that follow. The shuffles behind
+    `df` are of no use then, nor are the tables `done`, earlier results of this function that nothing else reads. Both are removed.
     """
-    folder = f"{work_folder(df.sparkSession, label)}/rows"
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = f"{work_folder(spark, label)}/rows"
+    before = {name: spark.conf.get(name, None) for name in _WRITING}
+    for name, value in _WRITING.items():
+        spark.conf.set(name, value)
+    try:
+        df.write.parquet(folder)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    for table in done:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_table_folders.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
 
 
 def whole_text(column: str | Column) -> Column:
