@@ -4,9 +4,10 @@ A window is a fixed number of words in a row. Its minimiser is the smallest hash
 groups, so equal windows have equal minimisers. Neighbouring windows mostly share theirs, and travel together as
 one packed string to the minimiser's bucket, where they are counted.
 
-Most minimisers of a corpus occur once, and no window under them can repeat. A first scan finds the others, and only their
-strings are packed. Equal strings are then merged before the shuffle, so a passage with thousands of copies
-arrives once, and the windows of what remains are counted exactly by their own 128-bit hashes.
+Most minimisers of a corpus occur once, and no window under them can repeat. Under others all runs of windows
+are equal, as in exact copies, and all of them repeat. A first scan tells these apart from the mixed ones, and only
+the runs of mixed minimisers are packed. Equal strings are then merged before the shuffle, so a passage with thousands of
+copies arrives once, and the windows of what remains are counted exactly by their own 128-bit hashes.
 """
 
 from __future__ import annotations
@@ -55,50 +56,60 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def _runs(hashed: np.ndarray, text: np.ndarray, window: int, group: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of windows with one minimiser: (minimiser, first word, number of windows)."""
+def _runs(words: Words, window: int, group: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of windows with one minimiser: (minimiser, hash of the run, first word, number of windows)."""
+    if len(words.code) < window:
+        return
+    hashed, text = words.hashes(KEYS[0])[words.code], words.text
     for begin in range(0, len(hashed) - window + 1, AT_ONCE):
         part = slice(begin, begin + AT_ONCE + window - 1)
-        groups = _combined(hashed[part], group)
+        groups, windows, owner = _combined(hashed[part], group), _combined(hashed[part], window), text[part]
         at = _least(groups, window - group + 1)
-        owner = text[part]
         whole = owner[: len(at)] == owner[window - 1 :]
         new = np.r_[True, (at[1:] != at[:-1]) | (owner[1 : len(at)] != owner[: len(at) - 1]) | (whole[1:] != whole[:-1])]
         start = np.flatnonzero(new)
         size = np.diff(np.r_[start, len(at)])
         start, size = start[whole[start]], size[whole[start]]
-        yield groups[at[start]], start + begin, size
+        # All windows of a run hold its minimiser, so the first and the last one cover it.
+        content = mix(windows[start] * np.uint64(31) + windows[start + size - 1]) + size.astype(np.uint64)
+        yield groups[at[start]], content, start + begin, size
 
 
-def _super_windows(docs: DataFrame, window: int, group: int) -> DataFrame:
-    """(minimiser, packed, windows, doc_id, start): runs whose minimiser occurs elsewhere too, as strings."""
+def _shared_minimisers(docs: DataFrame, window: int, group: int) -> DataFrame:
+    """(minimiser, mixed): minimisers of several runs, and whether these differ."""
 
-    def minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            words = split_words(part.column("text"))
-            for least, _, _ in _runs(words.hashes(KEYS[0])[words.code], words.text, window, group):
-                value, count = np.unique(least, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(value.view("i8")), pa.array(count)], names=["minimiser", "n"])
+            for least, content, _, _ in _runs(split_words(part.column("text")), window, group):
+                yield pa.RecordBatch.from_arrays([pa.array(c.view("i8")) for c in (least, content)], names=["minimiser", "content"])
+
+    runs = docs.mapInArrow(scan, "minimiser bigint, content bigint").groupBy("minimiser")
+    counted = runs.agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
+    return counted.where("n > 1").select("minimiser", (F.col("low") != F.col("high")).alias("mixed"))
+
 
-    seen = docs.mapInArrow(minimisers, "minimiser bigint, n bigint").groupBy("minimiser").agg(F.sum("n").alias("n"))
-    again = docs.sparkSession.sparkContext.broadcast(bitmap(seen.where("n > 1").select(_place("minimiser"))))
+def _super_windows(docs: DataFrame, shared: DataFrame, window: int, group: int) -> DataFrame:
+    """(minimiser, packed, windows, doc_id, start): runs of shared minimisers, packed as strings if these are mixed."""
+    place = F.shiftrightunsigned("minimiser", 64 - BITMAP)
+    bits = [bitmap(rows.select(place)) for rows in (shared, shared.where("mixed"))]
+    known = docs.sparkSession.sparkContext.broadcast(bits)
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             words = split_words(part.column("text"))
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)
             first = np.searchsorted(words.text, np.arange(len(part)))
-            for least, start, size in _runs(words.hashes(KEYS[0])[words.code], words.text, window, group):
-                keep = has(again.value, places(least))
+            for least, _, start, size in _runs(words, window, group):
+                keep = has(known.value[0], places(least))
                 least, start, size = least[keep], start[keep], size[keep]
-                owner = words.text[start]
-                width = size + window - 1
-                strings = _texts(words, _ranges(start, width), width).cast(pa.string())
-                columns = [least.view("i8"), strings, size, ids[owner], start - first[owner]]
-                names = ["minimiser", "packed", "windows", "doc_id", "start"]
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=names)
+                mixed, owner = has(known.value[1], places(least)), words.text[start]
+                width = size[mixed] + window - 1
+                strings = _texts(words, _ranges(start[mixed], width), width).cast(pa.string())
+                packed = strings.take(pa.array(np.cumsum(mixed) - 1, mask=~mixed))
+                columns = [pa.array(least.view("i8")), packed, *map(pa.array, (size, ids[owner], start - first[owner]))]
+                yield pa.RecordBatch.from_arrays(columns, names=["minimiser", "packed", "windows", "doc_id", "start"])
 
-    return docs.mapInArrow(packed, "minimiser bigint, packed string, windows bigint, doc_id bigint, start bigint")
+    return docs.mapInArrow(pack, "minimiser bigint, packed string, windows bigint, doc_id bigint, start bigint")
 
 
 def _texts(words: Words, chosen: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -112,11 +123,6 @@ def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
 
 
-def _place(column: str) -> Column:
-    """The bit of a hash, as `places` has it."""
-    return F.shiftrightunsigned(column, 64 - BITMAP)
-
-
 def _windows(packs: DataFrame, window: int) -> DataFrame:
     """(high, low, doc_id, start): every window of the packed strings by its hash."""
 
@@ -136,25 +142,30 @@ def _windows(packs: DataFrame, window: int) -> DataFrame:
 
 
 def shared_places(docs: DataFrame, window: int = WINDOW, group: int = GROUP) -> DataFrame:
-    """(doc_id, start, stop): words of `docs` (doc_id, text) covered by windows that occur more than once."""
-    found = stored(_super_windows(docs, window, group), "super-windows")
+    """(doc_id, starts, stops): words of `docs` (doc_id, text) covered by windows that occur more than once."""
+    shared = stored(_shared_minimisers(docs, window, group), "minimisers")
+    found = stored(_super_windows(docs, shared, window, group), "super-windows")
+    covered = F.col("start") + F.col("windows") + window - 1
+    copies = found.join(shared.where("NOT mixed"), "minimiser", "left_semi").select("doc_id", "start", covered.alias("stop"))
     packs = stored(
-        found.groupBy("minimiser", "packed", "windows").agg(
-            F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")
-        ),
+        found.where("packed IS NOT NULL")
+        .groupBy("minimiser", "packed", "windows")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")),
         "packed-windows",
     )
     # All windows of a string that occurs again do so too.
-    key = F.xxhash64("packed"), F.xxhash64(F.reverse("packed"))
-    again = packs.where("n > 1").select("minimiser", key[0].alias("one"), key[1].alias("two"))
-    whole = found.withColumns({"one": key[0], "two": key[1]}).join(again, ["minimiser", "one", "two"], "left_semi")
-    whole = whole.select("doc_id", "start", (F.col("start") + F.col("windows") + window - 1).alias("stop"))
+    key = {"one": F.xxhash64("packed"), "two": F.xxhash64(F.reverse("packed"))}
+    again = packs.where("n > 1").select("minimiser", *[column.alias(name) for name, column in key.items()])
+    whole = found.where("packed IS NOT NULL").withColumns(key).join(again, ["minimiser", *key], "left_semi")
+    whole = whole.select("doc_id", "start", covered.alias("stop"))
     # Any other string occurs once, so its document and start are known; single windows of it may still occur elsewhere.
     counted = _windows(packs, window).groupBy("high", "low").agg(F.count(F.lit(1)).alias("n"))
-    shared = stored(counted.where("n > 1").select("high", "low"), "shared-windows")
+    repeated = stored(counted.where("n > 1").select("high", "low"), "repeated-windows")
     single = _windows(packs.where("n = 1"), window)
-    single = marked(single, slot("high"), shared, slot("high")).where("marked").join(shared, ["high", "low"], "left_semi")
-    return whole.unionByName(single.select("doc_id", "start", (F.col("start") + window).alias("stop")))
+    single = marked(single, slot("high"), repeated, slot("high")).where("marked").join(repeated, ["high", "low"], "left_semi")
+    single = single.select("doc_id", "start", (F.col("start") + window).alias("stop"))
+    places = copies.unionByName(whole).unionByName(single)
+    return stored(_merged(places), "shared-places", done=[shared, found, packs, repeated])
 
 
 def _merged(places: DataFrame) -> DataFrame:
@@ -176,7 +187,7 @@ def without_shared_windows(docs: DataFrame, window: int = WINDOW, text: bool = F
     shorter than a window stay whole, other columns are left out, and an empty table gives no rows.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    spans = stored(_merged(shared_places(rows, window, min(GROUP, window))), "shared-spans")
+    spans = shared_places(rows, window, min(GROUP, window))
     schema = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string" + ", kept string" * text
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
