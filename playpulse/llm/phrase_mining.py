@@ -26,8 +26,6 @@ BLANKS = b" \t"
 NO_LANGUAGE = "und"
 #: Part of the documents that proposes phrases.
 SAMPLE = 0.1
-#: Text counted at once before its counts are added up with others.
-SLICE_BYTES = 8 << 20
 #: Parts in which the best phrases of a language are looked for first.
 PARTS = 64
 HASH_KEY = "phrases of words"
@@ -95,7 +93,7 @@ def _count(docs: DataFrame, longest: int, proposed: Proposals, before: Proposals
     sets = context.broadcast((list(proposed), list(before)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, size=SLICE_BYTES):
+        for part in text_slices(batches):
             for languages, size, phrases, n in _phrase_counts(part, longest, *sets.value):
                 columns = [languages, pa.array(np.full(len(n), size, "i4")), phrases.cast(pa.string()), pa.array(n)]
                 yield pa.RecordBatch.from_arrays(columns, names=["lang", "size", "phrase", "n"])
@@ -132,7 +130,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int, sample: float =
     hint = _count(docs.sample(sample, seed=1), longest - 1, everything).where(F.col("n") >= max(1, int(least * sample)))
     hint = stored(hint, "proposed-phrases")
     proposed = [_bits(hint, size) for size in range(1, longest)]
-    found = stored(_count(docs, longest, proposed).where(wanted), "phrases")
+    found = stored(_count(docs, longest, proposed).where(wanted), "phrases", done=[hint])
     while True:
         wider = [bits | _bits(found, size) for size, bits in enumerate(proposed, 1)]
         if all(np.array_equal(new, old) for new, old in zip(wider, proposed)):
