@@ -46,6 +46,8 @@ BITS, DIFFERING = 4, 68
 SMALL = 32
 #: Members of a bucket that the others are compared with in one round.
 PIVOTS = 8
+#: Pivots of all its buckets together that a text is compared with in later rounds; in the first one it is 1.
+NEXT_PIVOTS = 3
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -175,9 +177,9 @@ def _linked(buckets: DataFrame, sketches: DataFrame, similarity: float) -> DataF
     size. Once that leaves little to compare, or stops helping, the members outside
     the largest component are compared with all others.
     """
-    work = None
+    work = tried = None
     placed = buckets.withColumn("component", F.col("id"))
-    links = tried = None
+    groups = placed.select("id", "component").where("false")
     for turn in itertools.count():
         member = F.struct("id", "component")
         seeds = range(turn * PIVOTS, turn * PIVOTS + (PIVOTS if turn else 1))
@@ -186,7 +188,11 @@ def _linked(buckets: DataFrame, sketches: DataFrame, similarity: float) -> DataF
         )
         others = F.filter(F.array_distinct("pivots"), lambda p: p["component"] != F.col("component"))
         pairs = placed.join(pivots, "bucket").select("id", F.explode(F.transform(others, lambda p: p["id"])).alias("pivot"))
-        links, tried, groups = _compare(pairs.toDF("x", "y"), links, tried, sketches, similarity)
+        # A text's buckets mostly hold the same large group, so a few pivots of them all will do.
+        ranked = F.sort_array(F.collect_set(F.struct(F.xxhash64("pivot").alias("mark"), "pivot")))
+        pairs = pairs.groupBy("id").agg(F.slice(ranked, 1, NEXT_PIVOTS if turn else 1).alias("best"))
+        pairs = pairs.select("id", F.explode("best.pivot"))
+        tried, groups = _compare(pairs.toDF("x", "y"), groups, tried, sketches, similarity)
         placed = stored(
             buckets.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")), "placed"
         )
@@ -213,9 +219,8 @@ def _linked(buckets: DataFrame, sketches: DataFrame, similarity: float) -> DataF
     small, large = placed.where(F.col("size") <= SMALL), placed.where(F.col("size") > SMALL)
     outside = small.where("component != largest").select("bucket", F.col("id").alias("y"), F.col("component").alias("other"))
     rest = small.join(outside, "bucket").where("component != other AND (component = largest OR id < y)")
-    links, _, groups = _compare(rest.select(F.col("id").alias("x"), "y"), links, tried, sketches, similarity)
-    more = stored(_links_in_blocks(large, sketches, similarity).distinct(), "near-links")
-    return groups if more.isEmpty() else components(links.unionByName(more))
+    _, groups = _compare(rest.select(F.col("id").alias("x"), "y"), groups, tried, sketches, similarity)
+    return _joined(groups, _links_in_blocks(large, sketches, similarity))
 
 
 def _links_in_blocks(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
@@ -253,14 +258,29 @@ def _alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
 
 
 def _compare(
-    pairs: DataFrame, links: DataFrame | None, tried: DataFrame | None, sketches: DataFrame, similarity: float
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Compare those of `pairs` (x, y) not tried before: all links, all tried pairs, and the components."""
+    pairs: DataFrame, groups: DataFrame, tried: DataFrame | None, sketches: DataFrame, similarity: float
+) -> tuple[DataFrame, DataFrame]:
+    """Compare those of `pairs` (x, y) not tried before: all tried pairs, and the groups that result."""
     new = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     new = stored(new if tried is None else new.join(tried, ["a", "b"], "left_anti"), "pairs")
-    found = stored(similar_pairs(new, sketches, similarity), "near-links")
-    links = found if links is None else links.unionByName(found)
-    return links, new if tried is None else tried.unionByName(new), components(links)
+    return new if tried is None else tried.unionByName(new), _joined(groups, similar_pairs(new, sketches, similarity))
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """`groups` (id, component) after joining those with `links` (a, b) between them.
+
+    Only links between groups are followed, so earlier ones are never looked at again.
+    """
+    for end in ("a", "b"):
+        known = groups.select(F.col("id").alias(end), F.col("component").alias("known"))
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("known", end)).drop("known")
+    links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct(), "near-links")
+    if links.isEmpty():
+        return groups
+    joined = components(links).toDF("component", "root")
+    moved = groups.join(joined, "component", "left").select("id", F.coalesce("root", "component").alias("component"))
+    new = joined.join(groups.select(F.col("id").alias("component")), "component", "left_anti").toDF("id", "component")
+    return stored(moved.unionByName(new), "near-groups")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
