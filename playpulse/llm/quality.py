@@ -31,7 +31,7 @@ ORDER = 4
 #: Bits of a character in the code of an n-gram. Rare characters beyond them count as two, as in UTF-16.
 BITS = 16
 #: Text whose n-grams are asked for together.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Documents above this quantile of trusted perplexity, with this margin on its logarithm, are rejected.
 QUANTILE, MARGIN = 0.99, 0.05
 #: A short text's log-perplexity scatters, so it is judged less by this much over the root of its length.
@@ -157,7 +157,7 @@ def _probabilities(grams: DataFrame) -> DataFrame:
         levels.append(stored(shorter.select("*", ending(order - 1)), "ngram-counts"))
     found = None
     for counts in reversed(levels):
-        found = stored(_level(counts, found), "ngram-probabilities")
+        found = stored(_level(counts, found), "ngram-probabilities", done=[counts] if found is None else [counts, found])
     return found
 
 
