@@ -57,7 +57,7 @@ def stage_scratch(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 #: texts to Python workers in small batches, of which each task holds several copies.
 _WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
 }
 #: Folders of the tables written here, for as long as their DataFrames are in use.
 _table_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
