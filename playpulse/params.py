@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from playpulse.functions.dates import today_utc
 
-# First day of the reporting range by default: the open-beta launch date.
+# First day of the reporting range by default.
 DEFAULT_START = dt.date(2023, 8, 10)
 
 # Cohort horizons in days; D1 is the first-play day itself.
