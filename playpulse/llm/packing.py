@@ -5,11 +5,10 @@ different lengths as a sequence has tokens. So the plan is made on the
 histogram of lengths, whose size does not grow with the corpus, and Spark
 then deals the pieces out to the places of the plan.
 
-The plan comes from bin completion: around the largest remaining piece it
-enumerates the fillings that no other filling dominates, takes the one that wastes least, and
-uses it as often as the counts allow. Where the result needs more sequences than
-the bound by total length, it backtracks to other fillings and drops every
-branch whose waste cannot improve on the best plan so far.
+The plan comes from bin completion. A best-fit plan is the first incumbent. The search
+then fills a sequence around the largest remaining piece, the least waste first, and uses each
+filling as often as the counts allow. It leaves out fillings that another one dominates,
+and drops every branch whose waste cannot improve on the best plan so far.
 """
 
 from __future__ import annotations
@@ -28,8 +27,8 @@ from playpulse.llm.batches import text_slices
 from playpulse.llm.storage import stored
 from playpulse.llm.words import WordEncoder
 
-#: Fillings compared around one largest piece, and branches tried in all.
-FILLINGS, BRANCHES = 64, 50_000
+#: Steps of the search for a plan with fewer sequences, unless one reaches the lower bound before.
+STEPS = 20_000
 #: Parts into which each length is dealt for numbering, so that a very common length is numbered in parallel.
 PARTS = 512
 
@@ -77,101 +76,155 @@ def token_pieces(
     return rows.mapInArrow(cut, T.StructType(fields))
 
 
-def _fillings(room: int, largest: int, present: list[int], counts: Mapping[int, int]) -> list[Filling]:
-    """Undominated fillings of `room` by pieces up to `largest`, the least waste first.
+def _fillings(room: int, counts: Mapping[int, int]) -> Iterator[Filling]:
+    """Fillings of `room`, the least waste first and of equal sums the one with larger pieces.
 
-    A filling is left out if another present piece still fits beside it. Larger
-    pieces are tried first, so of equal sums the one with fewer pieces leads.
+    `sums[i]` has bit s set if the i largest lengths can add up to s. The table grows until
+    they fill the room; the rest of it is built only if another filling is asked for.
     """
-    found: list[tuple[int, int, Filling]] = []
-    stack: list[tuple[int, int, Filling]] = [(room, bisect.bisect_right(present, largest), ())]
-    while stack and len(found) < FILLINGS:
-        left, upto, chosen = stack.pop()
-        at = bisect.bisect_right(present, left, 0, upto) - 1
-        if at < 0:
-            found.append((left, sum(k for _, k in chosen), chosen))
-            if left == 0:
-                break
+    lengths = sorted((length for length in counts if length <= room), reverse=True)
+    sums, everything = [1], (2 << room) - 1
+
+    def add(length: int) -> None:
+        reached, n, step = sums[-1], min(counts[length], room // length), 1
+        while n:  # 1, 2, 4, ... pieces at once
+            step = min(step, n)
+            reached |= reached << step * length
+            n, step = n - step, 2 * step
+        sums.append(reached & everything)
+
+    def ways(upto: int, total: int) -> Iterator[Filling]:
+        if not total:
+            yield ()
+            return
+        first = bisect.bisect_left(range(upto), 1, key=lambda i: sums[i + 1] >> total & 1)
+        for i in range(first, upto):
+            length = lengths[i]
+            for k in range(1, min(counts[length], total // length) + 1):
+                if sums[i] >> total - k * length & 1:
+                    for more in ways(i, total - k * length):
+                        yield (*more, (length, k))
+
+    for length in lengths:
+        add(length)
+        if sums[-1] >> room & 1:
+            break
+    best = sums[-1].bit_length() - 1
+    first = next(ways(len(sums) - 1, best))
+    yield first
+    for length in lengths[len(sums) - 1 :]:
+        add(length)
+    for total in range(best, -1, -1):
+        if not sums[-1] >> total & 1:
             continue
-        length = present[at]
-        most = min(counts[length], left // length)
-        if at > 0 and left - present[at - 1] < length:
-            stack.append((left, at, chosen))  # without this length
-        for k in {1, most}:
-            stack.append((left - k * length, at, (*chosen, (length, k))))
-    return [f for _, _, f in sorted(found, key=lambda x: x[:2])]
+        yield from (filling for filling in ways(len(lengths), total) if filling != first)
+
+
+def _dominated(filling: Filling, room: int, counts: Mapping[int, int]) -> bool:
+    """Whether another piece fits too, or a larger one in place of one of these."""
+    used = dict(filling)
+    waste = room - sum(length * k for length, k in filling)
+    return waste > 0 and any(
+        0 < new - old <= waste for new, n in counts.items() if n > used.get(new, 0) for old in (0, *used)
+    )
+
+
+def _best_fit(counts: Mapping[int, int], capacity: int) -> list[tuple[Filling, int]]:
+    """The plan that puts each piece, the largest first, where it leaves the least room."""
+    groups: list[tuple[int, int, Filling]] = []  # room, sequences, filling; sorted
+    for length in sorted(counts, reverse=True):
+        n = counts[length]
+        while n:
+            at = bisect.bisect_left(groups, (length,))
+            room, times, filling = groups.pop(at) if at < len(groups) else (capacity, n, ())
+            k = min(room // length, n)
+            used = min(times, n // k)
+            if filling and used < times:
+                bisect.insort(groups, (room, times - used, filling))
+            bisect.insort(groups, (room - k * length, used, (*filling, (length, k))))
+            n -= k * used
+    return [(filling, times) for _, times, filling in groups]
+
+
+def fewest_sequences(counts: Mapping[int, int], capacity: int) -> int:
+    """A lower bound: by total length, and by pieces too large to share a sequence, for each size of the small ones."""
+    number = np.zeros(capacity + 1, "O")
+    for length, n in counts.items():
+        number[length] = n
+    upto, tokens = np.cumsum(number), np.cumsum(number * np.arange(capacity + 1))
+    half, bound = capacity // 2, -(-int(tokens[-1]) // capacity)
+    for small in range(1, half + 1):
+        free = (upto[capacity - small] - upto[half]) * capacity - (tokens[capacity - small] - tokens[half])
+        rest = max(0, tokens[half] - tokens[small - 1] - free)
+        bound = max(bound, int(upto[-1] - upto[half] - (-rest // capacity)))
+    return bound
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[Filling, int]]:
     """Fillings ((length, how often), ...) and in how many sequences each is used.
 
-    Stops at a plan that meets the bound by total length, or after BRANCHES steps with
-    the best plan found; every piece is placed either way.
+    Never needs more sequences than best-fit packing. The search ends at a plan that meets the
+    lower bound, once all branches are tried, or after STEPS steps with the best plan found.
     """
     left = {length: n for length, n in counts.items() if n}
     if any(not 0 < length <= capacity for length in left):
         raise ValueError("every piece must have between 1 and `capacity` tokens")
-    total = sum(length * n for length, n in left.items())
-    fewest = -(-total // capacity)
-    present = sorted(left)
-    best: list[tuple[Filling, int]] | None = None
-    best_size = 0
-    size = steps = 0
-    path: list[tuple[Filling, int]] = []
-    options: list[list[Filling]] = []
+    best = _best_fit(left, capacity)
+    size = sum(times for _, times in best)
+    total, fewest = sum(length * n for length, n in left.items()), fewest_sequences(left, capacity)
 
     def change(filling: Filling, times: int) -> None:
         for length, k in filling:
-            n = left.get(length, 0) + k * times
-            if n and length not in left:
-                bisect.insort(present, length)
-            if n:
-                left[length] = n
-            elif length in left:
+            left[length] = left.get(length, 0) + k * times
+            if not left[length]:
                 del left[length]
-                present.pop(bisect.bisect_left(present, length))
-
-    waste = 0
-    while True:
-        hopeless = best is not None and waste > (best_size - 1) * capacity - total
-        if not present and not hopeless:
-            best, best_size = list(path), size
-        if best is not None and (best_size == fewest or steps > BRANCHES):
-            return best
-        if present and not hopeless:
-            top = present[-1]
-            left[top] -= 1
-            rest = _fillings(capacity - top, top, [p for p in present if left[p]] if not left[top] else present, left)
-            left[top] += 1
-            merged = []
-            for filling in rest:
-                pieces = dict(filling)
-                pieces[top] = pieces.get(top, 0) + 1
-                merged.append(tuple(sorted(pieces.items(), reverse=True)))
-            options.append(merged[::-1])
-        else:
-            while options and not options[-1]:
-                options.pop()
-                if not path:
-                    break
-                filling, times = path.pop()
-                change(filling, times)
-                size -= times
-                waste -= times * (capacity - sum(length * k for length, k in filling))
-            if not options:
-                return best or []
-            if len(path) == len(options):
-                filling, times = path.pop()
-                change(filling, times)
-                size -= times
-                waste -= times * (capacity - sum(length * k for length, k in filling))
-        filling = options[-1].pop()
-        times = min(left[length] // k for length, k in filling)
-        change(filling, -times)
-        path.append((filling, times))
-        size += times
-        waste += times * (capacity - sum(length * k for length, k in filling))
+
+    def branches(allowed: int) -> Iterator[tuple[Filling, int]]:
+        """Fillings around the largest piece that waste no more than allowed; none (0 times) in place of a dominated one."""
+        top = max(left)
+        others = {length: n - (length == top) for length, n in left.items() if n > (length == top)}
+        now = dict(left)
+        for filling in _fillings(capacity - top, others):
+            if capacity - top - sum(length * k for length, k in filling) > allowed:
+                return
+            if _dominated(filling, capacity - top, others):
+                yield filling, 0
+                continue
+            pieces = dict(filling)
+            pieces[top] = pieces.get(top, 0) + 1
+            filling = tuple(sorted(pieces.items(), reverse=True))
+            most = min(now[length] // k for length, k in filling)
+            yield filling, most
+            if most > 1:
+                yield filling, 1
+
+    path: list[tuple[Filling, int]] = []
+    open_branches = [branches((size - 1) * capacity - total)] if left else []
+    used = waste = steps = 0
+    while open_branches and size > fewest and steps < STEPS:
         steps += 1
+        step = next(open_branches[-1], None)
+        if step is not None:
+            filling, times = step
+            if not times:
+                continue
+            change(filling, -times)
+            path.append(step)
+            used += times
+            waste += times * (capacity - sum(length * k for length, k in filling))
+            if left and waste <= (size - 1) * capacity - total:
+                open_branches.append(branches((size - 1) * capacity - total - waste))
+                continue
+            if not left and used < size:
+                best, size = list(path), used
+        else:
+            open_branches.pop()
+        if path:
+            filling, times = path.pop()
+            change(filling, times)
+            used -= times
+            waste -= times * (capacity - sum(length * k for length, k in filling))
+    return best
 
 
 def _places(plan: list[tuple[Filling, int]]) -> np.ndarray:
