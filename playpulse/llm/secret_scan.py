@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playpulse.llm.arrays import before_each, blocks, once
+from playpulse.llm.membership import unused
 from playpulse.llm.storage import whole_text
 
 ASSIGN = (
@@ -26,6 +28,8 @@ KINDS = ("assign", "access", "hex", "random")
 #: Documents whose words train the model of ordinary identifiers, at most.
 SAMPLE_DOCUMENTS = 2000
 CODES = 128
+#: Characters of the blocks from which masked texts are put together.
+TEXT_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -58,8 +62,9 @@ def labelled_samples(docs: DataFrame, text_column: str = "text", documents: int
 
 
 def _pairs(token: Column) -> Column:
-    code = lambda i: F.ascii(F.substring(token, i, F.lit(1)))
-    return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: code(i) * CODES + code(i + 1))
+    """A code for each two neighbouring characters."""
+    pairs = F.regexp_extract_all(token, F.lit("(?s)(?=(..))"), F.lit(1))
+    return F.transform(pairs, lambda two: F.ascii(two) * CODES + F.ascii(F.right(two, F.lit(1))))
 
 
 def train(samples: DataFrame) -> TokenModel:
@@ -109,29 +114,41 @@ def _spans(text: Column, pattern: str, kind: str, value_group: int = 0) -> Colum
         F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("value"),
     )
     found = F.filter(found, lambda x: x["match"].isNotNull())
-    placed = F.aggregate(
-        found,
-        F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans")),
-        lambda done, x: F.struct(
-            (done["at"] + F.length(x["before"]) + F.length(x["match"])).alias("at"),
-            F.concat(
-                done["spans"],
-                F.array(
-                    F.struct(
-                        (done["at"] + F.length(x["before"])).alias("start"),
-                        F.lit(KINDS.index(kind)).alias("rank"),
-                        (done["at"] + F.length(x["before"]) + F.length(x["match"])).alias("stop"),
-                        x["value"].alias("value"),
-                    )
-                ),
-            ).alias("spans"),
+
+    def placed(matches: Column) -> Column:
+        ends = before_each(F.transform(matches, lambda x: F.length(x["before"]) + F.length(x["match"])), lambda a, b: a + b)
+        return F.transform(
+            F.arrays_zip(matches.alias("x"), ends.alias("at")),
+            lambda y: F.struct(
+                (y["at"] + F.length(y["x"]["before"])).alias("start"),
+                F.lit(KINDS.index(kind)).alias("rank"),
+                (y["at"] + F.length(y["x"]["before"]) + F.length(y["x"]["match"])).alias("stop"),
+                y["x"]["value"].alias("value"),
+            ),
+        )
+
+    return F.when(text.rlike(pattern), once(found, placed)).otherwise(F.array().cast(_SPAN))
+
+
+def _apart(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of `others`, which are sorted by their start."""
+    near = F.transform(
+        blocks(others),
+        lambda some: F.struct(
+            F.get(some, F.lit(0))["start"].alias("start"),
+            F.array_max(F.transform(some, lambda k: k["stop"])).alias("stop"),
+            some.alias("spans"),
         ),
-    )["spans"]
-    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(_SPAN))
+    )
+    meets = lambda a, b: (a["start"] < b["stop"]) & (b["start"] < a["stop"])
+    free = lambda groups: F.filter(
+        spans, lambda x: ~F.exists(groups, lambda g: meets(g, x) & F.exists(g["spans"], lambda k: meets(k, x)))
+    )
+    return once(near, free)
 
 
-def find_secrets(docs: DataFrame, model: TokenModel, text_column: str = "text") -> DataFrame:
-    """`docs` with the column `secrets`: sorted spans (start, rank, stop, value).
+def find_secrets(docs: DataFrame, model: TokenModel, text_column: str = "text", name: str = "secrets") -> DataFrame:
+    """`docs` with the column `name`: sorted spans (start, rank, stop, value).
 
     `rank` is the place of the span's kind in KINDS, `stop` is exclusive, and
     both places count code points. Pattern spans of different kinds may
@@ -141,37 +158,37 @@ def find_secrets(docs: DataFrame, model: TokenModel, text_column: str = "text")
     text = whole_text(text_column)
     assigned = F.filter(_spans(text, ASSIGN, "assign", 2), lambda x: F.length(x["value"]) >= 6)
     known = F.concat(assigned, _spans(text, ACCESS, "access"), _spans(text, HEX, "hex"))
-    staged = docs.withColumns({"_known": known, "_tokens": _spans(text, TOKEN, "random")})
-    more = F.filter(
-        "_tokens",
-        lambda x: ~F.exists("_known", lambda k: (k["start"] < x["stop"]) & (x["start"] < k["stop"]))
-        & (randomness(x["value"], model) > model.threshold),
-    )
-    return staged.withColumn("secrets", F.array_sort(F.concat("_known", more))).drop("_known", "_tokens")
+    likely = F.filter(_spans(text, TOKEN, "random"), lambda x: randomness(x["value"], model) > model.threshold)
+    both = once(F.array_sort(known), lambda sure: F.array_sort(F.concat(sure, _apart(likely, sure))))
+    return docs.withColumn(name, both)
+
+
+def _masked(text: Column, spans: Column, mask: str) -> Column:
+    """The text with each run of overlapping spans replaced by `mask`; `spans` are sorted and not empty."""
+    size = TEXT_BLOCK
+
+    def part(pieces: Column, start: Column, stop: Column) -> Column:
+        first = F.floor(start / size).cast("int")
+        some = F.array_join(F.slice(pieces, first + 1, F.floor(stop / size).cast("int") - first + 1), "")
+        return F.substring(some, start - first * size + 1, stop - start)
+
+    def put_together(pieces: Column) -> Column:
+        ends = before_each(F.transform(spans, lambda x: x["stop"]), lambda a, b: F.greatest(a, b))
+        kept = F.transform(
+            F.filter(F.arrays_zip(ends.alias("end"), spans.alias("x")), lambda y: y["x"]["start"] >= y["end"]),
+            lambda y: F.concat(part(pieces, y["end"], y["x"]["start"]), F.lit(mask)),
+        )
+        last = F.array_max(F.transform(spans, lambda x: x["stop"]))
+        return F.concat(F.array_join(kept, ""), part(pieces, last, F.length(text)))
+
+    return once(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0)), put_together)
 
 
 def redact(docs: DataFrame, model: TokenModel, text_column: str = "text", mask: str = "[SECRET]") -> DataFrame:
-    """`docs` with each secret replaced by `mask`; other texts stay as they are."""
-    text = F.col(text_column)
-    masked = F.aggregate(
-        "secrets",
-        F.struct(F.lit(1).alias("at"), F.lit("").alias("out")),
-        lambda done, x: F.when(x["stop"] < done["at"], done).otherwise(
-            F.struct(
-                (x["stop"] + 1).alias("at"),
-                F.concat(
-                    done["out"],
-                    F.when(
-                        x["start"] + 1 >= done["at"],
-                        F.concat(F.substring(text, done["at"], x["start"] + 1 - done["at"]), F.lit(mask)),
-                    ).otherwise(""),
-                ).alias("out"),
-            )
-        ),
-    )
-    whole = F.concat(masked["out"], F.substring(text, masked["at"], F.length(text)))
-    found = find_secrets(docs, model, text_column)
-    return found.withColumn(text_column, F.when(F.size("secrets") > 0, whole).otherwise(text)).drop("secrets")
+    """`docs` with each secret replaced by `mask`; other texts and all other columns stay as they are."""
+    name = unused("secrets", docs)
+    found, text = find_secrets(docs, model, text_column, name), F.col(text_column)
+    return found.withColumn(text_column, F.when(F.size(name) > 0, _masked(text, F.col(name), mask)).otherwise(text)).drop(name)
 
 
 def listed(spans: Column) -> Column:
@@ -191,7 +208,8 @@ def secret_report(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     count = lambda kind: F.size(F.filter("secrets", lambda x: x["rank"] == KINDS.index(kind))).cast("bigint")
     return found.select(
         "doc_id",
-        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS[:3]],
         F.sha2(listed(known), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        count("random").alias("n_random"),
     )

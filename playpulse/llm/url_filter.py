@@ -19,15 +19,13 @@ from playpulse.llm.storage import stored
 ORDER = 3
 #: Weight of the shorter context, in observations.
 SMOOTHING = 4.0
-#: Characters of the models; every other character counts as "~". The alphabet
-#: bounds the model at 41^4 rows however many URLs are read.
-OTHER = "~"
-SYMBOLS = 41
+#: Characters that the shortest order takes for equally likely before it has seen any.
+SYMBOLS = 100
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Lower-cased host and the path of a URL; both empty without `://`."""
-    rest = F.when(F.instr(url, "://") > 0, F.expr("substring(url, instr(url, '://') + 3)")).otherwise("")
+    rest = F.regexp_extract(url, r"(?s)://(.*)", 1)
     authority = F.regexp_extract(rest, r"\A([^/?#]*)", 1)
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     return F.translate(authority, upper, lower), F.regexp_extract(rest, r"\A[^/?#]*([^?#]*)", 1)
@@ -44,15 +42,13 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def _symbols(url: Column) -> Column:
-    """The URL with letters in lower case, digits as 0, and rare characters as one."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(url), "[0-9]", "0"), r"[^a-z0:/?#&=._%+~-]", OTHER)
-    return F.concat(F.lit("^" * ORDER), plain, F.lit("$"))
+    """The URL with letters in lower case and digits as 0, between marks of its start and end."""
+    return F.concat(F.lit("^" * ORDER), F.regexp_replace(F.lower(url), "[0-9]", "0"), F.lit("$"))
 
 
 def _grams(urls: DataFrame) -> DataFrame:
     """Each gram of each whole URL: (key, gram)."""
-    starts = F.sequence(F.lit(1), F.length("symbols") - ORDER)
-    grams = F.transform(starts, lambda i: F.substring(F.col("symbols"), i, F.lit(ORDER + 1)))
+    grams = F.regexp_extract_all("symbols", F.lit(f"(?s)(?=(.{{{ORDER + 1}}}))"), F.lit(1))
     return urls.select("key", F.explode(grams).alias("gram"))
 
 
@@ -62,10 +58,11 @@ def train(labelled: DataFrame) -> DataFrame:
     `labelled` has the columns url and verdict (block or allow). Returns
     (gram, ratio) for every order, a gram of k + 1 characters for a context of k.
     """
-    counts = (
+    counts = stored(
         _grams(labelled.select(F.col("verdict").alias("key"), _symbols(F.col("url")).alias("symbols")))
         .groupBy("gram")
-        .agg(*[F.count_if(F.col("key") == v).alias(v) for v in ("block", "allow")])
+        .agg(*[F.count_if(F.col("key") == v).alias(v) for v in ("block", "allow")]),
+        "url-grams",
     )
     model = None
     for order in range(ORDER + 1):
@@ -97,19 +94,19 @@ def train(labelled: DataFrame) -> DataFrame:
 def score(urls: DataFrame, model: DataFrame) -> DataFrame:
     """Mean log-likelihood ratio per character: (key, score) for `urls` (key, url).
 
-    Each character takes the ratio of its longest context in the model. The
-    model has a bounded number of rows, so it is sent to every task.
+    Each character takes the ratio of its longest context in the model. That is looked
+    up once for each different gram. A URL without characters to judge scores 0.
     """
     grams = _grams(urls.select("key", _symbols(F.col("url")).alias("symbols")))
-    ratios = []
+    known, ratios = grams.select("gram").distinct(), []
     for order in range(ORDER, -1, -1):
         level = model.where(F.length("gram") == order + 1).select(
             F.col("gram").alias(f"g{order}"), F.col("ratio").alias(f"r{order}")
         )
-        grams = grams.join(F.broadcast(level), F.expr(f"right(gram, {order + 1})") == F.col(f"g{order}"), "left")
+        known = known.join(level, F.expr(f"right(gram, {order + 1})") == F.col(f"g{order}"), "left")
         ratios.append(F.col(f"r{order}"))
-    value = F.coalesce(*ratios, F.lit(0.0))
-    return grams.groupBy("key").agg(F.avg(value).alias("score"))
+    known = stored(known.select("gram", F.coalesce(*ratios, F.lit(0.0)).alias("ratio")), "gram-ratios")
+    return grams.join(known, "gram").groupBy("key").agg(F.avg("ratio").alias("score"))
 
 
 def judge_urls(

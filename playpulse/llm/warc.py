@@ -26,6 +26,8 @@ from playpulse.llm.storage import stored, work_folder
 FILE_BYTES = 64 << 20
 #: A payload shorter than this is always written in full.
 SHORTEST_REVISIT = 100
+#: Bytes of pages for which an archive gets another shard, once every partition of a shuffle has one.
+SHARD_BYTES = 256 << 20
 #: Ids sampled for each shard to find the range bounds.
 SAMPLE = 64
 
@@ -107,7 +109,7 @@ def write_archives(
         .withColumn("shard", F.greatest(shard, F.lit(0)) if bounds else F.lit(0))
         .withColumn("size", F.length("payload").cast("bigint"))
         .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
-        .repartition(shards, "shard")
+        .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "page_id", "url", "digest")
         .select("shard", "page_id", "url", "payload", "size", "digest", "refers_to")
     )
@@ -200,5 +202,8 @@ def archive_round_trip(pages: DataFrame, shards: int | None = None) -> DataFrame
     """Write `pages` to archives in the shared folder and read every record back."""
     spark = pages.sparkSession
     folder = work_folder(spark, "archives")
-    write_archives(pages, folder, shards or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if shards is None:
+        size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
+    write_archives(pages, folder, shards)
     return read_archives(spark, folder)
