@@ -51,14 +51,14 @@ def read_feed(
     return reader.parquet(stream_location(location))
 
 
-def new_session_days(sessions: DataFrame, known: DataFrame) -> DataFrame:
-    """Account-days of arriving sessions, of all accounts and dates, that `known` does not hold yet."""
-    days = (
-        sessions.where(F.col("session_start").isNotNull())
-        .select("account_id", utc_date_of_timestamp("session_start").alias("metric_date"))
-        .distinct()
-        .persist()
-    )
+def session_days(sessions: DataFrame) -> DataFrame:
+    """Account-days of arriving sessions, of all accounts and dates."""
+    started = sessions.where(F.col("session_start").isNotNull())
+    return started.select("account_id", utc_date_of_timestamp("session_start").alias("metric_date")).distinct()
+
+
+def new_session_days(days: DataFrame, known: DataFrame) -> DataFrame:
+    """The account-days that `known` does not hold yet. `days` is read twice."""
     dates = [r["metric_date"] for r in days.select("metric_date").distinct().collect()]  # bounded by the calendar
     return days.join(known.where(F.col("metric_date").isin(dates)), ["account_id", "metric_date"], "left_anti")
 

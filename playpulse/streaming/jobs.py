@@ -14,8 +14,9 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from playpulse.functions.dates import date_in_range
+from playpulse.functions.dates import date_in_range, month_start
 from playpulse.operators import cleaning as C
 from playpulse.operators import panel as P
 from playpulse.params import ReportRange
@@ -23,6 +24,7 @@ from playpulse.sources.schemas import CHECKOUTS, SESSIONS
 from playpulse.sources.sinks import shared_folder
 from playpulse.sources.tables import read_sources, table_path
 from playpulse.streaming import feeds
+from playpulse.streaming.results import MonthlyTable
 from playpulse.streaming.sinks import BatchStore
 
 # Bumped whenever the layout of a store changes, so that a job never resumes
@@ -40,19 +42,23 @@ def _take_in(stream: DataFrame, folder: str, handle) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def stored_session_days(spark: SparkSession, source_dir: str) -> DataFrame:
+def session_day_store(spark: SparkSession, source_dir: str) -> BatchStore:
     """Every account-day with a session, each written once, after taking in new session files."""
     folder = feed_folder(spark, source_dir, "sessions")
     store = BatchStore(f"{folder}/days", feeds.SESSION_DAYS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.add(feeds.new_session_days(batch, store.read(batch.sparkSession)), batch_id)
+        days = feeds.session_days(batch).persist()
+        try:
+            store.add(feeds.new_session_days(days, store.read(batch.sparkSession)), batch_id)
+        finally:
+            days.unpersist()
 
     _take_in(feeds.read_feed(spark, table_path(source_dir, "sessions"), SESSIONS), folder, handle)
-    return store.read(spark)
+    return store
 
 
-def stored_checkout_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def checkout_count_store(spark: SparkSession, source_dir: str) -> BatchStore:
     """Accepted checkouts per account-day and credit amount, after taking in new checkout files."""
     folder = feed_folder(spark, source_dir, "checkouts")
     store = BatchStore(f"{folder}/counts", feeds.CHECKOUT_COUNTS, total=True)
@@ -61,14 +67,14 @@ def stored_checkout_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         store.add(feeds.checkout_counts(batch), batch_id)
 
     _take_in(feeds.read_feed(spark, table_path(source_dir, "checkouts"), CHECKOUTS), folder, handle)
-    return store.read(spark)
+    return store
 
 
 def streaming_session_days(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
     """Eligible account-days maintained from the session feed."""
     rng = ReportRange.of(start, end)
     eligible = C.checked_eligible_accounts(read_sources(spark, source_dir).accounts)
-    days = stored_session_days(spark, source_dir).where(date_in_range("metric_date", rng.start, rng.end))
+    days = session_day_store(spark, source_dir).read(spark).where(date_in_range("metric_date", rng.start, rng.end))
     return C.restrict_to_eligible(days, eligible)
 
 
@@ -82,7 +88,7 @@ def streaming_daily_payments(spark: SparkSession, source_dir: str, start=None, e
     """Revenue and transactions per account-day from the checkout feed."""
     sources = read_sources(spark, source_dir)
     eligible = C.checked_eligible_accounts(sources.accounts)
-    counts = stored_checkout_counts(spark, source_dir)
+    counts = checkout_count_store(spark, source_dir).read(spark)
     return feeds.payments(counts, eligible, sources.credit_prices, ReportRange.of(start, end))
 
 
@@ -98,9 +104,49 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str, start=None, en
     )
 
 
+PANEL = T.StructType(
+    [
+        T.StructField("account_id", T.LongType()),
+        T.StructField("metric_date", T.DateType()),
+        T.StructField("first_login_dt", T.DateType()),
+        T.StructField("first_purchase_date", T.DateType()),
+        T.StructField("daily_revenue", T.DecimalType(28, 2)),
+        T.StructField("daily_transactions", T.LongType()),
+        T.StructField("is_active_today", T.BooleanType()),
+        T.StructField("paid_today", T.BooleanType()),
+        T.StructField("is_active_customer_today", T.BooleanType()),
+    ]
+)
+
+
+def _fingerprint(table: DataFrame) -> str:
+    """Changes when any row of a table does, whatever their order."""
+    rows, total = table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(20,0)"))).first()
+    return f"{rows}:{total}"
+
+
 def streaming_account_day_panel(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    """The account-day panel maintained from both feeds; one current row per account and date."""
-    sources = read_sources(spark, source_dir)
-    milestones = C.account_milestones(C.checked_eligible_accounts(sources.accounts), sources.first_purchases)
-    days = streaming_session_days(spark, source_dir, start, end)
-    return P.account_day_panel(days, streaming_daily_payments(spark, source_dir, start, end), milestones)
+    """The account-day panel maintained from both feeds, in a table with one current row per account and date.
+
+    A run takes in what has landed, and replaces the months on which new rows fall. Each reporting range
+    has a table of its own, and a change of the account, purchase or price tables starts a new one, since it may alter any row.
+    """
+    rng, sources = ReportRange.of(start, end), read_sources(spark, source_dir)
+    eligible = C.checked_eligible_accounts(sources.accounts)
+    milestones = C.account_milestones(eligible, sources.first_purchases)
+    stores = [session_day_store(spark, source_dir), checkout_count_store(spark, source_dir)]
+    basis = f"{rng.start} {rng.end} {_fingerprint(milestones)} {_fingerprint(sources.credit_prices)}"
+    key = hashlib.sha256(basis.encode()).hexdigest()[:16]
+    table = MonthlyTable(f"{feed_folder(spark, source_dir, 'panel')}/{key}", PANEL)
+
+    seen = [int(batch) for batch in (table.seen(spark) or "-1 -1").split()]
+    now = [store.last_batch(spark) for store in stores]
+    if now != seen:
+        month = month_start("metric_date")
+        new = [store.added_since(spark, batch).select(month.alias("month")) for store, batch in zip(stores, seen)]
+        months = [r["month"] for r in new[0].union(new[1]).distinct().collect() if r["month"]]  # bounded by the calendar
+        days, counts = (store.read(spark).where(month.isin(months)) for store in stores)
+        payments = feeds.payments(counts, eligible, sources.credit_prices, rng)
+        panel = P.account_day_panel(days.where(date_in_range("metric_date", rng.start, rng.end)), payments, milestones)
+        table.replace(panel, months, " ".join(map(str, now)))
+    return table.read(spark)

@@ -68,6 +68,18 @@ class BatchStore:
         if len(self._folders(spark)) > self.compact_after:
             self._commit(self.read(spark), 0, batch_id)
 
+    def last_batch(self, spark: SparkSession) -> int:
+        """The newest committed batch, or -1."""
+        return max((c["last_batch"] for c in self._folders(spark)), default=-1)
+
+    def added_since(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What the batches after `batch_id` added, each as it was written."""
+        if self.last_batch(spark) <= batch_id:
+            return spark.createDataFrame([], self.schema)
+        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/commits")
+        own = commits.where((F.col("first_batch") == F.col("last_batch")) & (F.col("last_batch") > batch_id)).collect()
+        return spark.read.schema(self.schema).parquet(*[f"{self.root}/rows/{c['folder']}" for c in own])
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows of the committed batches."""
         folders = [f"{self.root}/rows/{c['folder']}" for c in self._folders(spark)]

@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from helpers import SOURCE_TABLES, assert_same_rows, data_dir
@@ -134,3 +135,27 @@ def test_batch_store_ignores_uncommitted_rows_skips_replays_and_compacts(spark):
     assert found() == [(1, 11), (2, 20), (3, 7)]
     store.add(rows((3, 100)), 4)  # a replay of a compacted batch
     assert found() == [(1, 11), (2, 20), (3, 7)]
+
+
+def test_the_stored_panel_replaces_only_months_with_new_rows(spark):
+    folder, pieces = _stage_feeds(data_dir("sf0.001"), parts=2)
+    for piece in pieces:
+        _land(folder, piece)
+    before = stream_jobs.streaming_account_day_panel(spark, folder)
+    row = before.where("is_active_today").orderBy("metric_date", "account_id").first()
+    # The oldest day's sessions of one account arrive once more, moved to an account that has none on that day.
+    sessions = pq.read_table(os.path.join(folder, "sessions.parquet", "part-000.parquet")).to_pandas()
+    idle = before.select("account_id").distinct().join(
+        before.where(f"metric_date = '{row.metric_date}'"), "account_id", "left_anti"
+    )
+    late = sessions[(sessions.account_id == row.account_id) & (sessions.session_start.dt.strftime("%Y-%m-%d") == str(row.metric_date))]
+    schema = pq.read_schema(os.path.join(folder, "sessions.parquet", "part-000.parquet"))
+    late = late.assign(account_id=idle.agg({"account_id": "min"}).first()[0])
+    pq.write_table(pa.Table.from_pandas(late, schema, preserve_index=False), os.path.join(folder, "sessions.parquet", "part-900.parquet"))
+    files = {*before.inputFiles()}
+    after = stream_jobs.streaming_account_day_panel(spark, folder)
+    assert_same_rows(after, folder, base_sql.ACCOUNT_DAY_PANEL_SQL)
+    assert after.count() == before.count() + 1 == after.select("account_id", "metric_date").distinct().count()
+    changed = f"_month={row.metric_date.replace(day=1)}"
+    assert len(files) > 1 and {f for f in files if changed not in f} == {f for f in after.inputFiles() if changed not in f}
+    assert not {f for f in files if changed in f} & {*after.inputFiles()}
