@@ -1,8 +1,8 @@
 """From raw source rows to clean account-days, payments and milestones.
 
 Sessions and checkouts are reduced to one row per account and date as early as
-possible: Spark aggregates partially before each shuffle, so even an account
-with a session every few minutes sends at most one row per date and task.
+possible, so even an account with a session every few minutes reaches the joins by
+account with one row per date. `parts` is the number from `spreading.parts_for`.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playpulse.functions.checkout_rules import passes_checkout_rules
 from playpulse.functions.dates import date_in_range, timestamp_on_utc_dates, utc_date_of_millis, utc_date_of_timestamp
+from playpulse.operators.spreading import spread
 from playpulse.params import ReportRange
 from playpulse.sources.tables import unique_by_key
 
@@ -32,23 +33,23 @@ def checked_eligible_accounts(accounts: DataFrame) -> DataFrame:
     return eligible_accounts(checked)
 
 
-def restrict_to_eligible(df: DataFrame, eligible: DataFrame) -> DataFrame:
+def restrict_to_eligible(df: DataFrame, eligible: DataFrame, parts: int | None = None) -> DataFrame:
     """Rows of eligible accounts only (a semi-join: no columns added, no rows repeated)."""
-    return df.join(eligible.select("account_id"), "account_id", "left_semi")
+    accounts = spread(eligible.select("account_id"), parts, "account_id")
+    return spread(df, parts, "account_id").join(accounts, "account_id", "left_semi")
 
 
-def session_day_candidates(sessions: DataFrame, rng: ReportRange) -> DataFrame:
+def session_day_candidates(sessions: DataFrame, rng: ReportRange, parts: int | None = None) -> DataFrame:
     """Distinct (account_id, metric_date) of sessions starting from S to E, all accounts."""
-    return (
-        sessions.where(timestamp_on_utc_dates("session_start", rng.start, rng.end))
-        .select("account_id", utc_date_of_timestamp("session_start").alias("metric_date"))
-        .distinct()
+    days = sessions.where(timestamp_on_utc_dates("session_start", rng.start, rng.end)).select(
+        "account_id", utc_date_of_timestamp("session_start").alias("metric_date")
     )
+    return spread(days, parts, "account_id", "metric_date").distinct()
 
 
-def session_days(sessions: DataFrame, eligible: DataFrame, rng: ReportRange) -> DataFrame:
+def session_days(sessions: DataFrame, eligible: DataFrame, rng: ReportRange, parts: int | None = None) -> DataFrame:
     """Distinct account-days on which an eligible account started a session, from S to E."""
-    return restrict_to_eligible(session_day_candidates(sessions, rng), eligible)
+    return restrict_to_eligible(session_day_candidates(sessions, rng, parts), eligible, parts)
 
 
 def accepted_checkout_candidates(checkouts: DataFrame, rng: ReportRange) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.dates import GRAINS, day_number, days_in_month, month_start, period_index, week_start
+from playpulse.operators.spreading import spread
 
 PANEL_COLUMNS = (
     "account_id",
@@ -28,12 +29,15 @@ PANEL_COLUMNS = (
 )
 
 
-def account_day_panel(session_days: DataFrame, payments: DataFrame, milestones: DataFrame) -> DataFrame:
+def account_day_panel(
+    session_days: DataFrame, payments: DataFrame, milestones: DataFrame, parts: int | None = None
+) -> DataFrame:
     """One state row per account and day with a session or a purchase.
 
     The inner join with the milestones keeps eligible accounts only, so
     session days and payments of all accounts may be passed in; the result is
-    the same as filtering them first, with one join fewer.
+    the same as filtering them first, with one join fewer. `parts` is the number from
+    `spreading.parts_for`; the windows on the panel then run on as many parts.
     """
     activity = session_days.select("account_id", "metric_date", F.lit(True).alias("_has_session"))
     spine = activity.join(
@@ -41,7 +45,7 @@ def account_day_panel(session_days: DataFrame, payments: DataFrame, milestones:
         ["account_id", "metric_date"],
         "full_outer",
     )
-    joined = spine.join(milestones, "account_id", "inner")
+    joined = spread(spine, parts, "account_id").join(spread(milestones, parts, "account_id"), "account_id", "inner")
     active = F.coalesce(F.col("_has_session"), F.lit(False))
     revenue = F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(28,2)"))
     panel = joined.select(

@@ -2,9 +2,10 @@
 
 The plan is laid out so the large inputs are shuffled as little as possible:
 
-1. Sessions and checkouts are reduced to account-days with partial
-   aggregation before their first shuffle (keyed by account and date), and
-   both land in the same partitioning, so their full outer join adds none.
+1. Sessions and checkouts are reduced to account-days in one shuffle each (keyed
+   by account and date), and both land in the same partitioning, so their full
+   outer join adds none. A large session feed is dealt out by its number of rows, here
+   and in the next step, so that the memory of a task doesn't grow with the feed.
 2. One shuffle by account joins the account-days to the milestones (eligible
    accounts with first-play and first-purchase dates); that join also removes
    ineligible accounts, so no separate semi-join is needed.
@@ -30,6 +31,7 @@ from playpulse.operators import metrics as M
 from playpulse.operators import panel as P
 from playpulse.operators.cohorts import cohort_rollup_from_payments
 from playpulse.operators.reports import DAILY_KPI_COLUMNS
+from playpulse.operators.spreading import parts_for
 from playpulse.params import ReportRange
 from playpulse.sources.sinks import shared_folder
 from playpulse.sources.tables import LazySources, Sources
@@ -42,6 +44,10 @@ class Prepared:
     sources: Sources | LazySources
     rng: ReportRange
 
+    @cached_property
+    def parts(self) -> int | None:
+        return parts_for(self.sources.sessions)
+
     @cached_property
     def eligible(self) -> DataFrame:
         return C.checked_eligible_accounts(self.sources.accounts)
@@ -57,7 +63,7 @@ class Prepared:
     # Eligible-only tables, each a report of its own.
     @cached_property
     def session_days(self) -> DataFrame:
-        return C.session_days(self.sources.sessions, self.eligible, self.rng)
+        return C.session_days(self.sources.sessions, self.eligible, self.rng, self.parts)
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -87,8 +93,8 @@ class Prepared:
 
     @cached_property
     def panel(self) -> DataFrame:
-        days = C.session_day_candidates(self.sources.sessions, self.rng)
-        return P.account_day_panel(days, self.candidate_payments, self.milestones)
+        days = C.session_day_candidates(self.sources.sessions, self.rng, self.parts)
+        return P.account_day_panel(days, self.candidate_payments, self.milestones, self.parts)
 
     @cached_property
     def calendar(self) -> DataFrame:
