@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playpulse.functions.counting import ratio
 from playpulse.functions.dates import date_in_range, timestamp_on_utc_dates, utc_date_of_timestamp, week_start
 from playpulse.operators.cleaning import restrict_to_eligible
+from playpulse.operators.spreading import spread
 from playpulse.params import ReportRange
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -37,11 +38,12 @@ def platform_name() -> Column:
     return F.when(name != "", name).otherwise(UNKNOWN_PLATFORM)
 
 
-def daily_playtime(sessions: DataFrame, eligible: DataFrame, rng: ReportRange) -> DataFrame:
+def daily_playtime(sessions: DataFrame, eligible: DataFrame, rng: ReportRange, parts: int | None = None) -> DataFrame:
     """Players, sessions and hours per start date and platform, over usable sessions of eligible accounts.
 
     Repeated deliveries are merged by session, then sessions by account and day. So an
-    account with very many sessions is spread out first, and reaches the join as few rows.
+    account with very many sessions is spread out first, and reaches the join as few rows. `parts` is
+    the number from `spreading.parts_for`.
     """
     started = sessions.where(timestamp_on_utc_dates("session_start", rng.start, rng.end) & unusable_reason().isNull())
     played = started.select(
@@ -50,12 +52,13 @@ def daily_playtime(sessions: DataFrame, eligible: DataFrame, rng: ReportRange) -
         utc_date_of_timestamp("session_start").alias("metric_date"),
         platform_name().alias("platform"),
         (F.unix_micros("session_end") - F.unix_micros("session_start")).alias("micros"),
-    ).dropDuplicates(["session_id"])
-    per_player = played.groupBy("account_id", "metric_date", "platform").agg(
+    )
+    played = spread(played, parts, "session_id").dropDuplicates(["session_id"])
+    per_player = spread(played, parts, "account_id", "metric_date", "platform").groupBy("account_id", "metric_date", "platform").agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("micros").alias("micros")
     )
     return (
-        restrict_to_eligible(per_player, eligible)
+        restrict_to_eligible(per_player, eligible, parts)
         .groupBy("metric_date", "platform")
         .agg(
             F.count(F.lit(1)).alias("players"),

@@ -254,7 +254,7 @@ def daily_playtime(spark, source_dir, start=None, end=None, rejected_root: str |
     prep = prepared(spark, source_dir, start, end)
     root = rejected_root or _table_root(spark, source_dir, "unusable_sessions")
     W.replace_table(L.unusable_sessions(prep.sources.sessions), root)
-    return L.daily_playtime(prep.sources.sessions, prep.eligible, prep.rng)
+    return L.daily_playtime(prep.sources.sessions, prep.eligible, prep.rng, prep.parts)
 
 
 def cohort_play_retention(spark, source_dir, start=None, end=None) -> DataFrame:
