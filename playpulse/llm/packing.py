@@ -14,6 +14,7 @@ and drops every branch whose waste cannot improve on the best plan so far.
 from __future__ import annotations
 
 import bisect
+import itertools
 import zlib
 from collections.abc import Iterator, Mapping
 
@@ -29,6 +30,8 @@ from playpulse.llm.words import WordEncoder
 
 #: Steps of the search for a plan with fewer sequences, unless one reaches the lower bound before.
 STEPS = 20_000
+#: Sequences last filled by the search whose other fillings stay at hand. Each takes megabytes; those of earlier ones are found again.
+OPEN = 16
 #: Parts into which each length is dealt for numbering, so that a very common length is numbered in parallel.
 PARTS = 512
 
@@ -199,11 +202,17 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[Filli
                 yield filling, 1
 
     path: list[tuple[Filling, int]] = []
-    open_branches = [branches((size - 1) * capacity - total)] if left else []
+    levels = [((size - 1) * capacity - total, 0)] if left else []  # waste allowed, and branches tried
+    at_hand: dict[int, Iterator[tuple[Filling, int]]] = {}
     used = waste = steps = 0
-    while open_branches and size > fewest and steps < STEPS:
+    while levels and size > fewest and steps < STEPS:
         steps += 1
-        step = next(open_branches[-1], None)
+        depth, (allowed, tried) = len(levels), levels[-1]
+        if depth not in at_hand:
+            at_hand[depth] = itertools.islice(branches(allowed), tried, None)
+            at_hand.pop(depth - OPEN, None)
+        step = next(at_hand[depth], None)
+        levels[-1] = allowed, tried + 1
         if step is not None:
             filling, times = step
             if not times:
@@ -213,12 +222,13 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[Filli
             used += times
             waste += times * (capacity - sum(length * k for length, k in filling))
             if left and waste <= (size - 1) * capacity - total:
-                open_branches.append(branches((size - 1) * capacity - total - waste))
+                levels.append(((size - 1) * capacity - total - waste, 0))
                 continue
             if not left and used < size:
                 best, size = list(path), used
         else:
-            open_branches.pop()
+            levels.pop()
+            del at_hand[depth]
         if path:
             filling, times = path.pop()
             change(filling, times)
