@@ -169,6 +169,25 @@ def similar_pairs(pairs: DataFrame, sketches: DataFrame, similarity: float) -> D
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "b bigint, a bigint").select("a", "b")
 
 
+def _pivot_pairs(placed: DataFrame, turn: int) -> DataFrame:
+    """(id, pivot): the texts of other components that each text is compared with in round `turn`.
+
+    A text's buckets mostly hold the same large group, so a few pivots of them all will do. They are
+    chosen before anything is expanded into pairs. `placed` has the columns bucket, id and component.
+    """
+    member = F.struct("id", "component")
+    seeds = range(turn * PIVOTS, turn * PIVOTS + (PIVOTS if turn else 1))
+    pivots = placed.groupBy("bucket").agg(
+        F.array(*[F.min_by(member, F.xxhash64("id", F.lit(seed))) for seed in seeds]).alias("pivots")
+    )
+    others = F.filter(F.array_distinct("pivots"), lambda p: p["component"] != F.col("component"))
+    ranked = F.transform(others, lambda p: F.struct(F.xxhash64(p["id"]).alias("mark"), p["id"].alias("pivot")))
+    offered = placed.join(pivots, "bucket").select("id", ranked.alias("offered")).where(F.size("offered") > 0)
+    best = F.sort_array(F.array_distinct(F.flatten(F.collect_list("offered"))))
+    chosen = offered.groupBy("id").agg(F.slice(best, 1, NEXT_PIVOTS if turn else 1).alias("best"))
+    return chosen.select("id", F.explode("best.pivot").alias("pivot"))
+
+
 def _linked(buckets: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """(id, component) of all texts that are linked within `buckets` (bucket, id).
 
@@ -181,17 +200,7 @@ def _linked(buckets: DataFrame, sketches: DataFrame, similarity: float) -> DataF
     placed = buckets.withColumn("component", F.col("id"))
     groups = placed.select("id", "component").where("false")
     for turn in itertools.count():
-        member = F.struct("id", "component")
-        seeds = range(turn * PIVOTS, turn * PIVOTS + (PIVOTS if turn else 1))
-        pivots = placed.groupBy("bucket").agg(
-            F.array(*[F.min_by(member, F.xxhash64("id", F.lit(seed))) for seed in seeds]).alias("pivots")
-        )
-        others = F.filter(F.array_distinct("pivots"), lambda p: p["component"] != F.col("component"))
-        pairs = placed.join(pivots, "bucket").select("id", F.explode(F.transform(others, lambda p: p["id"])).alias("pivot"))
-        # A text's buckets mostly hold the same large group, so a few pivots of them all will do.
-        ranked = F.sort_array(F.collect_set(F.struct(F.xxhash64("pivot").alias("mark"), "pivot")))
-        pairs = pairs.groupBy("id").agg(F.slice(ranked, 1, NEXT_PIVOTS if turn else 1).alias("best"))
-        pairs = pairs.select("id", F.explode("best.pivot"))
+        pairs = _pivot_pairs(placed, turn)
         tried, groups = _compare(pairs.toDF("x", "y"), groups, tried, sketches, similarity)
         placed = stored(
             buckets.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")), "placed"
