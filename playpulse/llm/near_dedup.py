@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playpulse.llm.batches import text_slices
-from playpulse.llm.blocks import block_pairs, meeting
+from playpulse.llm.blocks import BLOCK, block_pairs, meeting
 from playpulse.llm.components import components
 from playpulse.llm.membership import possible_members
 from playpulse.llm.storage import stored
@@ -193,7 +193,7 @@ def _linked(buckets: DataFrame, sketches: DataFrame, similarity: float) -> DataF
 
     Each round compares the members of every bucket with a few pivots from
     other components, which joins most of a large group at a cost in proportion to its
-    size. Once that leaves little to compare, or stops helping, the members outside
+    size. Once that leaves no more pairs than a block or so for each member, or stops helping, the members outside
     the largest component are compared with all others.
     """
     work = tried = None
@@ -222,7 +222,7 @@ def _linked(buckets: DataFrame, sketches: DataFrame, similarity: float) -> DataF
             return groups
         placed = stored(placed.join(largest.select("bucket", "largest", "size"), "bucket"), "open-members")
         buckets = placed.select("bucket", "id")
-        if left["pairs"] <= PIVOTS * left["members"] or (work is not None and left["pairs"] > work / 2):
+        if left["pairs"] <= BLOCK * left["members"] or (work is not None and left["pairs"] > work / 2):
             break
         work = left["pairs"]
     small, large = placed.where(F.col("size") <= SMALL), placed.where(F.col("size") > SMALL)
@@ -233,7 +233,11 @@ def _linked(buckets: DataFrame, sketches: DataFrame, similarity: float) -> DataF
 
 
 def _links_in_blocks(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between components within crowded buckets (bucket, id, component, largest, size)."""
+    """Links (a, b) between components within crowded buckets (bucket, id, component, largest, size).
+
+    Each block returns a link only where it joins two groups that its earlier links have not joined, so
+    a large group of near copies gives one link for each component, not one for each pair.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         column = lambda name: table.column(name).to_numpy()
@@ -246,10 +250,16 @@ def _links_in_blocks(members: DataFrame, sketches: DataFrame, similarity: float)
             for bit in range(BITS):
                 either |= marks[one, bit, word][:, None] ^ marks[other, bit, word][None, :]
             differing += np.bitwise_count(either)
-        open_pair = (component[one][:, None] != component[other][None, :]) & (outside[one][:, None] | outside[other][None, :])
-        found = np.argwhere(open_pair & (differing <= DIFFERING) & (ids[one][:, None] != ids[other][None, :]))
+        near = (outside[one][:, None] | outside[other][None, :]) & (differing <= DIFFERING)
         units = [np.frombuffer(u, np.uint32) for u in table.column("units").to_pylist()]
-        links = [(ids[one[i]], ids[other[j]]) for i, j in found if _alike(units[one[i]], units[other[j]], similarity)]
+        links, group = [], component.copy()
+        for i in np.flatnonzero(near.any(axis=1)):
+            x, left = one[i], other[near[i]]
+            while len(left := left[group[left] != group[x]]):
+                y, left = left[0], left[1:]
+                if _alike(units[x], units[y], similarity):
+                    links.append((ids[x], ids[y]))
+                    group[group == group[y]] = group[x]
         return pa.table({"a": pa.array([min(p) for p in links], pa.int64()), "b": pa.array([max(p) for p in links], pa.int64())})
 
     content = possible_members(sketches.select("id", "marks", "units"), "id", members.select("id"))
