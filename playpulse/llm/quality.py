@@ -9,12 +9,14 @@ read a text finds it too easy, and the limit would reject good texts that are ne
 
 The models are one Spark table, sharded by n-gram, with any number of languages. Documents
 are gathered in blocks. A block asks for each n-gram once, however often its
-documents use it, and meets the answers again to score its documents.
+documents use it, and meets the answers again to score its documents. The blocks are scored in a
+few parts, one after the other, so that only one part of the text is shuffled at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,10 @@ ORDER = 4
 BITS = 16
 #: Text whose n-grams are asked for together.
 BLOCK_BYTES = 8 << 20
+#: Parts in which the blocks are scored. While a part is scored, its text is on disk twice.
+PARTS = 4
+#: Compression level of stored text. Level 5 takes a sixth less room than level 1.
+LEVEL = 5
 #: Documents above this quantile of trusted perplexity, with this margin on its logarithm, are rejected.
 QUANTILE, MARGIN = 0.99, 0.05
 #: A short text's log-perplexity scatters, so it is judged less by this much over the root of its length.
@@ -69,17 +75,23 @@ def _by_model(part: pa.RecordBatch | pa.Table, common: bool) -> Iterator[tuple[s
 
 
 def _blocks(docs: DataFrame, common: bool) -> DataFrame:
-    """Blocks of documents: rows with some `docs` of a block, and rows (model, half, gram, n) with its n-grams."""
+    """Blocks of documents: rows with some `docs` of a block, and rows (model, half, gram, n) with its n-grams.
+
+    Every block belongs to one `part`.
+    """
     schema = pa.schema(
-        [("block", pa.int64()), ("docs", pa.binary()), ("model", pa.string()), ("half", pa.int32()), ("gram", pa.int64()), ("n", pa.int64())]
+        [("part", pa.int32()), ("block", pa.int64()), ("docs", pa.binary()), ("model", pa.string()), ("half", pa.int32())]
+        + [("gram", pa.int64()), ("n", pa.int64())]
     )
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = TaskContext.get().partitionId() << 32, 0
         found: dict[tuple[str, int], list[pa.Table]] = {}
+        packed = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=LEVEL))
 
         def rows(n: int, /, **columns: pa.Array) -> pa.RecordBatch:
             columns["block"] = pa.array(np.full(n, block))
+            columns["part"] = pa.array(np.full(n, sum(divmod(block, 1 << 32)) % PARTS, "i4"))
             return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
 
         def flush() -> Iterator[pa.RecordBatch]:
@@ -93,7 +105,7 @@ def _blocks(docs: DataFrame, common: bool) -> DataFrame:
 
         for part in text_slices(batches):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            with pa.ipc.new_stream(sink, part.schema, options=packed) as writer:
                 writer.write_batch(part)
             yield rows(1, docs=pa.array([sink.getvalue().to_pybytes()], pa.binary()))
             texts = part.column("text").to_pylist()
@@ -106,7 +118,7 @@ def _blocks(docs: DataFrame, common: bool) -> DataFrame:
                 block, size = block + 1, 0
         yield from flush()
 
-    return docs.mapInArrow(gather, "block bigint, docs binary, model string, half int, gram bigint, n bigint")
+    return docs.mapInArrow(gather, "part int, block bigint, docs binary, model string, half int, gram bigint, n bigint")
 
 
 def _level(counts: DataFrame, shorter: DataFrame | None) -> DataFrame:
@@ -174,8 +186,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     known = with_membership(docs.select("doc_id", "lang", "text"), "doc_id", trusted, "trusted")
     blocks = stored(_blocks(known.select("doc_id", "lang", "text", half), common), "text-blocks")
     grams = blocks.where("gram IS NOT NULL").select("block", "model", "half", "gram", "n")
-    answers = grams.drop("n").join(_probabilities(grams), ["model", "half", "gram"])
-    answers = answers.select("block", "model", "half", "gram", F.log("p").alias("log_p"))
+    probabilities = _probabilities(grams)
     schema = T.StructType(
         [*docs.select("doc_id", "lang").schema.fields, T.StructField("model", T.StringType()), T.StructField("half", T.IntegerType())]
         + [T.StructField("size", T.LongType()), T.StructField("log_perplexity", T.DoubleType()), T.StructField("judged", T.DoubleType())]
@@ -214,8 +225,15 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                 found.append(pa.table([*rows.columns, *columns], names=schema.names))
         return pa.concat_tables(found)
 
-    texts = blocks.where("docs IS NOT NULL").select(F.col("block").alias("text_block"), "docs")
-    return texts.groupBy("text_block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    scored = []
+    for k in range(PARTS):
+        part = blocks.where(F.col("part") == k)
+        texts = part.where("docs IS NOT NULL").select(F.col("block").alias("text_block"), "docs")
+        asked = part.where("gram IS NOT NULL").select("block", "model", "half", "gram")
+        answers = asked.join(probabilities, ["model", "half", "gram"]).select(*asked.columns, F.log("p").alias("log_p"))
+        scores = texts.groupBy("text_block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+        scored.append(stored(scores, "perplexity", done=[blocks, probabilities] if k == PARTS - 1 else []))
+    return reduce(DataFrame.unionByName, scored)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -227,7 +245,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     language has no trusted text to judge it by is kept.
     """
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    scores = stored(perplexities(docs, good), "perplexity")
+    scores = perplexities(docs, good)
     limit = F.percentile_approx("judged", QUANTILE, 10_000) + MARGIN
     limits = scores.where(F.col("half") != BOTH).groupBy("model", "lang").agg(limit.alias("limit"))
     limits = limits.groupBy("model").agg(F.max("limit").alias("limit"))
